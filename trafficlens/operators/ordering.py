@@ -9,7 +9,9 @@ one task.  The helpers here give the same results with balanced tasks:
   restarting per key.  Rows are range-partitioned on (key, order), which
   splits even a single hot key over many partitions, and each partition adds
   the row counts of the partitions before it (a table with one row per
-  partition and key, joined back).
+  partition and key, joined back).  The ranged rows are checkpointed so
+  that a recomputation (or a lost executor) cannot move rows between
+  partitions behind the offsets' back.
 * ``with_blocks`` cuts a numbered sequence into blocks of ``block_rows`` and
   copies the last ``halo`` rows of each block into the next one, so a frame
   of the ``halo`` previous rows can be evaluated per block.
@@ -24,6 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trafficlens.session import checkpoint_dir
+
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
 DEFAULT_BLOCK_ROWS = 1 << 20
@@ -48,6 +52,11 @@ def with_sequence(df: DataFrame, order_by: Sequence[str], partition_by: Sequence
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()
                           - F.shiftleft(F.col("_pid").cast("long"), _POS_BITS)))
+    # The partition a row lands in depends on sampled range bounds.  The
+    # offsets and the rows must see the same partitions, so the ranged rows
+    # are checkpointed (to the shared checkpoint folder) and both read that.
+    checkpoint_dir(df.sparkSession)
+    ranged = ranged.checkpoint(eager=True)
     part_keys = ["_pid"] + list(partition_by)
     counts = ranged.groupBy(*part_keys).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_pos").alias("_first"))
     before = Window.partitionBy(*partition_by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
