@@ -10,6 +10,14 @@ window sizes and the "as of" instant are arguments; nothing reads the wall
 clock and nothing collects request rows to the driver.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from trafficlens.session import get_session
 
+# Python functions that run inside tasks (grouped pandas folds, model
+# scoring) are shipped by value, so workers need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["get_session"]
