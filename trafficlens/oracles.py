@@ -1,0 +1,5 @@
+"""Reference SQL (DuckDB dialect, tables registered as views under their
+names) stating what some queries return; the tests compare the Spark
+queries with it."""
+
+ORACLES: dict[str, str] = {}

@@ -84,6 +84,17 @@ def attack_window_detection(spark: SparkSession, base: str, anomaly_table: str |
     return flagged
 
 
+def attack_window_detection_job(spark: SparkSession, base: str) -> DataFrame:
+    """The attack-window job end to end: flagged windows are appended to a
+    new anomaly table under the session's checkpoint folder."""
+    import os
+    import uuid
+
+    from trafficlens.session import checkpoint_dir
+    table = os.path.join(checkpoint_dir(spark), "tables", f"anomaly-records-{uuid.uuid4().hex}")
+    return attack_window_detection(spark, base, anomaly_table=table)
+
+
 def next_window_labels(spark: SparkSession, base: str) -> DataFrame:
     """Failure label of each live minute window and of the window after it."""
     live = tables.requests(spark, base, mode="live")
