@@ -42,9 +42,16 @@ def window_profile(df: DataFrame, keys: Sequence[str], sql_tokens: Sequence[str]
     ``total_request_count`` (sum of ``request_count``, NULL counting 1) and
     ``unique_ips``.
     """
+    return finish_profile(profile_parts(df, keys, sql_tokens, xss_tokens), keys, len(sql_tokens), len(xss_tokens))
+
+
+def profile_parts(df: DataFrame, keys: Sequence[str], sql_tokens: Sequence[str] = SQL_TOKENS,
+                  xss_tokens: Sequence[str] = XSS_TOKENS) -> DataFrame:
+    """First level: one row per (keys, endpoint, method, status, tag, ip)
+    with partial sums.  Also usable as a streaming aggregation."""
     keys = list(keys)
     q = F.lower(F.coalesce(F.col("query_params"), F.lit("")))
-    level1 = df.groupBy(*keys, *_DIMS).agg(
+    return df.groupBy(*keys, *_DIMS).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(is_error("status_code")).alias("errors"),
         F.sum("response_time_ms").alias("lat_sum"),
@@ -56,7 +63,13 @@ def window_profile(df: DataFrame, keys: Sequence[str], sql_tokens: Sequence[str]
         *[F.max(q.contains(t).cast("int")).alias(f"sql_{i}") for i, t in enumerate(sql_tokens)],
         *[F.max(q.contains(t).cast("int")).alias(f"xss_{i}") for i, t in enumerate(xss_tokens)],
     )
-    token_cols = [f"sql_{i}" for i in range(len(sql_tokens))] + [f"xss_{i}" for i in range(len(xss_tokens))]
+
+
+def finish_profile(level1: DataFrame, keys: Sequence[str], n_sql: int = len(SQL_TOKENS),
+                   n_xss: int = len(XSS_TOKENS)) -> DataFrame:
+    """Fold first-level parts into one feature row per ``keys`` value."""
+    keys = list(keys)
+    token_cols = [f"sql_{i}" for i in range(n_sql)] + [f"xss_{i}" for i in range(n_xss)]
     sets = [keys] + [keys + [d] for d in _DIMS]
     level2 = level1.groupingSets(sets, *keys, *_DIMS).agg(
         F.sum("n").alias("cnt"),
@@ -93,8 +106,8 @@ def window_profile(df: DataFrame, keys: Sequence[str], sql_tokens: Sequence[str]
         F.count(F.when(value_row("ip_address"), 1)).alias("unique_ips"),
         *[commonest[d].alias(d) for d in commonest],
     )
-    sql_count = sum(F.coalesce(F.col(f"sql_{i}"), F.lit(0)) for i in range(len(sql_tokens)))
-    xss_count = sum(F.coalesce(F.col(f"xss_{i}"), F.lit(0)) for i in range(len(xss_tokens)))
+    sql_count = sum(F.coalesce(F.col(f"sql_{i}"), F.lit(0)) for i in range(n_sql))
+    xss_count = sum(F.coalesce(F.col(f"xss_{i}"), F.lit(0)) for i in range(n_xss))
     return out.select(
         *keys,
         F.col("req_count").cast("long").alias("req_count"),

@@ -4,12 +4,16 @@ blocking of clients seen in confidently flagged windows."""
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens.functions.columns import tumble_start
 from trafficlens.operators import features as feat
 from trafficlens.operators.rules import detect_attacks
+from trafficlens.session import checkpoint_dir
 from trafficlens.sources import tables
 
 ATTACK_COLUMNS = ["window_start", "window_end", *feat.FEATURE_COLUMNS, "malicious_pattern", "sql_tokens",
@@ -87,10 +91,6 @@ def attack_window_detection(spark: SparkSession, base: str, anomaly_table: str |
 def attack_window_detection_job(spark: SparkSession, base: str) -> DataFrame:
     """The attack-window job end to end: flagged windows are appended to a
     new anomaly table under the session's checkpoint folder."""
-    import os
-    import uuid
-
-    from trafficlens.session import checkpoint_dir
     table = os.path.join(checkpoint_dir(spark), "tables", f"anomaly-records-{uuid.uuid4().hex}")
     return attack_window_detection(spark, base, anomaly_table=table)
 
