@@ -12,6 +12,7 @@ import os
 import uuid
 
 import numpy as np
+from pyspark.ml.classification import GBTClassifier as GBT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -272,3 +273,57 @@ def request_threat_scoring(spark: SparkSession, base: str, seed: int = 42, backg
     return (threat.join(why.select("id", "top_features"), "id", "left").join(risk, "id", "left")
             .select("id", "ip_address", "ts", "forest_probability", "flagged", "isolation", "heuristic", "threat",
                     "level", "top_features", "client_risk", "client_flagged"))
+
+
+def _text_models(spark: SparkSession, base: str, vocab: int, seed: int, rounds: int):
+    from pyspark.ml.functions import vector_to_array
+
+    from trafficlens.functions.http import corpus_text
+    from trafficlens.operators.corpus import corpus_label
+    corpus = tables.read_table(spark, base, "http_requests").select(
+        "seq", "method", corpus_text().alias("text"), corpus_label().alias("label"))
+    split = md.stratified_split(corpus, "label", "seq", 0.2, seed).cache()
+    train = split.filter(F.col("split") == "train")
+    tfidf = md.tfidf_pipeline("text", vocab=vocab).fit(train)
+    vec_train = tfidf.transform(train)
+    gbt = GBT(labelCol="label", featuresCol="tfidf", maxIter=20, maxDepth=5, stepSize=0.1, seed=seed).fit(vec_train)
+    normal = vec_train.filter(F.col("label") == 0).select(vector_to_array("tfidf").alias("x"))
+    ae = md.fit_autoencoder(normal, "x", rounds=rounds, seed=seed)
+    errors = ae.transform(normal)
+    threshold = float(errors.agg(F.percentile("reconstruction_error", 0.95)).first()[0])
+    return split, tfidf, gbt, ae, threshold
+
+
+def _score_text(rows: DataFrame, tfidf, gbt, ae, threshold: float) -> DataFrame:
+    from pyspark.ml.functions import vector_to_array
+    vec = tfidf.transform(rows)
+    scored = md.positive_probability(gbt.transform(vec), "text_probability").drop("rawPrediction", "probability",
+                                                                                  "prediction")
+    scored = ae.transform(scored.withColumn("x", vector_to_array("tfidf")).drop("tfidf")).drop("x")
+    prob = F.least(F.lit(1.0), F.col("reconstruction_error") / F.lit(threshold + 1e-8))
+    return (scored.withColumn("threshold", F.lit(threshold)).withColumn("ae_probability", prob)
+            .withColumn("ae_flag", F.col("reconstruction_error") > F.lit(threshold)))
+
+
+def train_request_text_models(spark: SparkSession, base: str, vocab: int = 3000, seed: int = 42,
+                              rounds: int = 3) -> DataFrame:
+    """TF-IDF features fitted on the training split of the labelled corpus,
+    a boosted request classifier, and an autoencoder fitted on normal
+    training requests with its threshold (95th percentile of their
+    reconstruction errors); every corpus row scored."""
+    split, tfidf, gbt, ae, threshold = _text_models(spark, base, vocab, seed, rounds)
+    scored = _score_text(split, tfidf, gbt, ae, threshold)
+    return scored.select("seq", "split", "label", "text_probability", "reconstruction_error", "threshold",
+                         "ae_probability", "ae_flag")
+
+
+def request_risk(spark: SparkSession, base: str, vocab: int = 3000, seed: int = 42, rounds: int = 3) -> DataFrame:
+    """Risk of each logged request from the corpus-trained text classifier
+    and autoencoder, applied to the request's model input text."""
+    from trafficlens.functions.http import request_text
+    _, tfidf, gbt, ae, threshold = _text_models(spark, base, vocab, seed, rounds)
+    req = tables.requests(spark, base).select("id", "method", request_text().alias("text"))
+    scored = _score_text(req, tfidf, gbt, ae, threshold)
+    out = sc.request_risk(scored, "text_probability", "reconstruction_error", "threshold")
+    return out.select("id", "method", "text_probability", "reconstruction_error", "threshold", "risk", "is_anomaly",
+                      "severity", "band")
