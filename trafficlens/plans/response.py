@@ -47,3 +47,19 @@ def ensemble_threat(spark: SparkSession, base: str) -> DataFrame:
     rows = sc.window_heuristic(rows)
     out = sc.ensemble_threat(rows, forest="failure_probability", isolation_raw="anomaly_score")
     return out.select("id", "isolation", "heuristic", "threat", "level", "level_count")
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+
+USAGE_RISK_SQL = """
+WITH a AS (SELECT DISTINCT ON (id) * FROM anomaly_logs),
+     s AS (SELECT id, CASE WHEN anomaly_score IS NOT NULL THEN greatest(0, least(1, 0.5 - anomaly_score)) END AS iso,
+                  CASE WHEN usage_cluster = 2 THEN 1 ELSE 0 END AS is_bot, anomaly_score, failure_probability FROM a)
+SELECT id, iso, CAST(is_bot AS INTEGER) AS is_bot,
+       CASE WHEN anomaly_score IS NULL OR failure_probability IS NULL THEN NULL
+            ELSE greatest(0, least(1, 0.45 * iso + 0.35 * failure_probability + 0.20 * is_bot)) END AS usage_risk,
+       CASE WHEN anomaly_score IS NULL OR failure_probability IS NULL THEN NULL
+            WHEN greatest(0, least(1, 0.45 * iso + 0.35 * failure_probability + 0.20 * is_bot)) >= 0.8 THEN 'HIGH'
+            WHEN greatest(0, least(1, 0.45 * iso + 0.35 * failure_probability + 0.20 * is_bot)) >= 0.5 THEN 'MEDIUM'
+            ELSE 'LOW' END AS priority FROM s
+"""

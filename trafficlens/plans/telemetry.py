@@ -90,3 +90,33 @@ def drift_summary(spark: SparkSession, base: str, cut: datetime = SPLIT_AT) -> D
     """Drift history of the reference half against each day of the current
     half, summarised per feature."""
     return dr.drift_summary(daily_drift_checks(spark, base, cut))
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+
+CLEAN_TELEMETRY_SQL = """
+SELECT service, ts, avg_response_time, request_count, error_rate, payload_avg_size, label FROM telemetry
+WHERE avg_response_time IS NOT NULL AND request_count IS NOT NULL AND error_rate IS NOT NULL AND five_xx_rate IS NOT NULL
+  AND four_xx_rate IS NOT NULL AND payload_avg_size IS NOT NULL AND unique_ip_count IS NOT NULL AND cpu_usage IS NOT NULL
+  AND memory_usage IS NOT NULL AND avg_response_time >= 0 AND request_count >= 0 AND error_rate >= 0
+  AND payload_avg_size >= 0 AND error_rate <= 1
+"""
+
+CLASS_BALANCE_AUDIT_SQL = """
+WITH c AS (SELECT count(*) AS rows, count(*) FILTER (WHERE label = 1) AS positives FROM telemetry),
+     s AS (SELECT *, CASE WHEN rows > 0 THEN positives / rows END AS share,
+                  CASE WHEN positives > 0 THEN (rows - positives) / positives END AS imb FROM c)
+SELECT rows, positives, share AS anomaly_share, abs(share - 0.05) AS gap, coalesce(abs(share - 0.05) <= 0.10, false) AS contamination_ok,
+       positives >= 5 AS positives_ok, imb AS imbalance, coalesce(imb BETWEEN 2 AND 50, false) AS imbalance_ok FROM s
+"""
+
+LABEL_BY_INCIDENT_SQL = """
+WITH s AS (SELECT DISTINCT service, ts FROM telemetry),
+     h AS (SELECT s.service, s.ts, arg_min(i.incident_id, (i.start_ts, i.incident_id)) AS incident_id,
+                  arg_min(i.anomaly_type, (i.start_ts, i.incident_id)) AS anomaly_type
+           FROM s JOIN incidents i ON i.service = s.service AND i.start_ts <= s.ts
+                AND s.ts < i.start_ts + to_seconds(i.duration_s) GROUP BY s.service, s.ts)
+SELECT s.service, s.ts, h.incident_id, coalesce(h.anomaly_type, 'normal') AS anomaly_type,
+       CAST(h.incident_id IS NOT NULL AS INTEGER) AS incident_label
+FROM s LEFT JOIN h USING (service, ts)
+"""
