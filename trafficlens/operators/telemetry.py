@@ -146,25 +146,27 @@ def feature_profile(df: DataFrame, features: Sequence[str] = FEATURES + ("label"
 
 def feature_correlation(df: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Pearson r for every ordered pair over rows where both are present;
-    NULL with fewer than two rows or a constant side."""
-    aggs, pairs = [], []
-    for i, a in enumerate(features):
-        for b in features[i:]:
-            both = F.col(a).isNotNull() & F.col(b).isNotNull()
-            x, y = F.when(both, F.col(a).cast("double")), F.when(both, F.col(b).cast("double"))
-            k = f"{i}_{features.index(b)}"
-            aggs += [F.count_if(both).alias(f"n_{k}"), F.covar_samp(x, y).alias(f"c_{k}"),
-                     F.stddev_samp(x).alias(f"sa_{k}"), F.stddev_samp(y).alias(f"sb_{k}")]
-            pairs.append((a, b, k))
-    one = df.agg(*aggs)
-    rows = []
-    for a, b, k in pairs:
-        valid = (F.col(f"n_{k}") >= 2) & (F.col(f"sa_{k}") > 0) & (F.col(f"sb_{k}") > 0)
-        r = F.when(valid, F.lit(1.0) if a == b else F.try_divide(F.col(f"c_{k}"), F.col(f"sa_{k}") * F.col(f"sb_{k}")))
-        rows.append(F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), r.alias("r")))
-        if a != b:
-            rows.append(F.struct(F.lit(b).alias("feature_a"), F.lit(a).alias("feature_b"), r.alias("r")))
-    return one.select(F.explode(F.array(*rows)).alias("_p")).select("_p.*")
+    NULL with fewer than two rows or a constant side.
+
+    Each row becomes one (pair, x, y) row per unordered pair with both
+    values present; one grouped aggregation (combined map-side) gives every
+    pair's statistics, and the pairs are mirrored afterwards.
+    """
+    pairs = [(a, b) for i, a in enumerate(features) for b in features[i:]]
+    cells = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).cast("double").alias("x"),
+                               F.col(b).cast("double").alias("y")) for a, b in pairs])
+    long = (df.select(F.explode(F.filter(cells, lambda c: c["x"].isNotNull() & c["y"].isNotNull())).alias("c"))
+            .select("c.*"))
+    agg = long.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.covar_samp("x", "y").alias("cov"),
+                                     F.stddev_samp("x").alias("sx"), F.stddev_samp("y").alias("sy"))
+    valid = (F.col("n") >= 2) & (F.col("sx") > 0) & (F.col("sy") > 0)
+    r = F.when(valid, F.when(F.col("a") == F.col("b"), F.lit(1.0))
+               .otherwise(F.try_divide(F.col("cov"), F.col("sx") * F.col("sy"))))
+    one = agg.select("a", "b", r.alias("r"))
+    names = df.sparkSession.createDataFrame([(a, b) for a in features for b in features], "feature_a string, feature_b string")
+    both = one.select(F.col("a").alias("feature_a"), F.col("b").alias("feature_b"), "r").unionByName(
+        one.filter(F.col("a") != F.col("b")).select(F.col("b").alias("feature_a"), F.col("a").alias("feature_b"), "r"))
+    return names.join(both, ["feature_a", "feature_b"], "left")
 
 
 # Stress scenarios: how each copy of a row changes its features.

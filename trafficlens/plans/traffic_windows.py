@@ -84,6 +84,8 @@ def attack_window_detection(spark: SparkSession, base: str, anomaly_table: str |
     """
     flagged = attack_windows(tables.requests(spark, base, mode="live"), window_seconds)
     if anomaly_table:
+        # one row per flagged window: small enough to keep for the write and the result
+        flagged = flagged.cache()
         append_anomaly_records(anomaly_records(flagged, window_seconds), anomaly_table)
     return flagged
 
