@@ -40,15 +40,34 @@ def latency_history(series: DataFrame, max_history: int = 1000,
     latencies: ``h_n``, ``h_mean``, ``h_std`` (population), ``h_p95``,
     ``h_p99``, ``h_recent`` (mean of the 20 latest), ``h_older`` (mean of the
     50th to 31st latest).  Only the statistics named in ``stats`` (plus
-    ``h_n``) are computed; percentiles over a sliding frame are the costly
-    ones."""
+    ``h_n``) are computed.
+
+    Counts, means and deviations come from running sums (one pass) minus
+    the running sums ``max_history`` rows earlier, so their cost does not
+    grow with the frame; percentiles need the frame's values and use a
+    sliding frame.
+    """
     lat = F.col("avg_response_time")
     valid = series.filter(lat.isNotNull() & (lat != 0))
     vw = Window.partitionBy("endpoint").orderBy("window_start")
+    run = vw.rowsBetween(Window.unboundedPreceding, 0)
+    valid = (valid.withColumn("_r", F.row_number().over(vw) - 1)
+             .withColumn("_c1", F.sum(lat).over(run)).withColumn("_c2", F.sum(lat * lat).over(run)))
+
+    def back(c, k):
+        return F.coalesce(F.lag(c, k).over(vw), F.lit(0.0))
+
+    n = F.least(F.col("_r") + 1, F.lit(max_history))
+    s1 = F.col("_c1") - back("_c1", max_history)
+    s2 = F.col("_c2") - back("_c2", max_history)
+    mean = s1 / n
+    var = F.greatest(F.lit(0.0), s2 / n - mean * mean)
     frame = vw.rowsBetween(-(max_history - 1), 0)
-    exprs = {"n": F.count(lat).over(frame), "mean": F.avg(lat).over(frame), "std": F.stddev_pop(lat).over(frame),
+    older_n = F.least(F.col("_r") - 29, F.lit(20))
+    exprs = {"n": n, "mean": mean, "std": F.sqrt(var),
              "p95": F.percentile(lat, 0.95).over(frame), "p99": F.percentile(lat, 0.99).over(frame),
-             "recent": F.avg(lat).over(vw.rowsBetween(-19, 0)), "older": F.avg(lat).over(vw.rowsBetween(-49, -30))}
+             "recent": (F.col("_c1") - back("_c1", 20)) / F.least(F.col("_r") + 1, F.lit(20)),
+             "older": F.when(older_n > 0, (back("_c1", 30) - back("_c1", 50)) / older_n)}
     names = ["n"] + [k for k in stats if k != "n"]
     stats_df = valid.select("endpoint", "window_start", F.struct(*[exprs[k].alias(k) for k in names]).alias("_st"))
     joined = series.join(stats_df, ["endpoint", "window_start"], "left")
@@ -87,9 +106,14 @@ def latency_outliers(series: DataFrame, min_history: int = 50) -> DataFrame:
 def error_microspikes(series: DataFrame, sensitivity: str = "high", max_history: int = 100,
                       min_history: int = 20) -> DataFrame:
     m = SENSITIVITY[sensitivity]["m"]
-    w = Window.partitionBy("endpoint").orderBy("window_start").rowsBetween(-max_history, -1)
+    vw = Window.partitionBy("endpoint").orderBy("window_start")
     er = F.col("error_rate")
-    h = series.withColumn("_n", F.count(er).over(w)).withColumn("baseline", F.avg(er).over(w))
+    h = (series.withColumn("_r", F.row_number().over(vw) - 1)
+         .withColumn("_c", F.sum(er).over(vw.rowsBetween(Window.unboundedPreceding, 0))))
+    n = F.least(F.col("_r"), F.lit(max_history))
+    earlier = F.coalesce(F.lag("_c", 1).over(vw), F.lit(0.0)) - F.coalesce(F.lag("_c", max_history + 1).over(vw),
+                                                                            F.lit(0.0))
+    h = h.withColumn("_n", n).withColumn("baseline", F.when(n > 0, earlier / n))
     fired = h.filter((F.col("_n") >= min_history) & (er > F.col("baseline") * (1 + m)))
     pct = 100.0 * (er - F.col("baseline")) / (F.col("baseline") + 0.001)
     fired = fired.withColumn("pct", pct)
