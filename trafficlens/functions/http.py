@@ -53,10 +53,16 @@ def _decode(c: Column) -> Column:
 
 
 def _last_wins(entries: Column) -> Column:
-    """Keep only the last entry of each key, then build a map."""
-    kept = F.filter(entries, lambda e, i: ~F.exists(F.slice(entries, i + 2, F.size(entries)),
-                                                      lambda later: later["k"] == e["k"]))
-    return F.map_from_entries(kept)
+    """Keep only the last entry of each key, then build a map.
+
+    Entries are numbered, sorted by (key, number), and an entry is kept when
+    the next sorted entry has another key: O(k log k) per row.
+    """
+    numbered = F.transform(entries, lambda e, i: F.struct(e["k"].alias("k"), i.alias("i"), e["v"].alias("v")))
+    ordered = F.array_sort(numbered)
+    n = F.size(ordered)
+    kept = F.filter(ordered, lambda e, j: (j == n - 1) | (F.element_at(ordered, j + 2)["k"] != e["k"]))
+    return F.map_from_entries(F.transform(kept, lambda e: F.struct(e["k"], e["v"])))
 
 
 def query_pairs(query) -> Column:
