@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trafficlens.functions.columns import severity_rank
-from trafficlens.operators.rules import ROOT_CAUSE_CONDITIONS
 
 # Which cause each root-cause condition names.
 CONDITION_CAUSE = {"latency_bottleneck": "Latency Bottleneck", "backend_instability": "Backend Instability",
@@ -123,6 +122,3 @@ def ranked_suggestions(anomalies: DataFrame, playbook: DataFrame, top: int = 50)
                                                          F.col("risk_score").desc(), "id")).alias("rank"),
                       "id", "endpoint", F.col("sev").alias("severity"), "anomaly_type", "risk_score", "family",
                       F.col("_k").alias("template"), "category", "action", "detail", "action_priority")
-
-
-__all__ = ["attach_playbook", "root_cause_actions", "ranked_suggestions", "resolve_steps", "ROOT_CAUSE_CONDITIONS"]
