@@ -113,3 +113,29 @@ def running_sums(df: DataFrame, seq_col: str, sums: dict[str, Column],
         out = out.withColumn(name, F.col(f"_c_{name}") + F.col(f"_o_{name}"))
     drop = ["_sblock"] + [f"_{p}_{n}" for n in sums for p in ("v", "c", "o")]
     return out.drop(*drop)
+
+
+def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float], partition_by: Sequence[str] = (),
+                    out: str = "q") -> DataFrame:
+    """Exact quantiles with linear interpolation between order statistics
+    (position q x (n - 1)), per ``partition_by``, NULL values ignored.
+
+    The values are ranked with ``with_sequence`` and only the two order
+    statistics around each position are looked up by an equi-join on the
+    rank, so no group's values are ever held in one aggregation buffer.
+    Returns partition_by, ``{out}_index`` (index into ``qs``), ``{out}``.
+    """
+    keys = list(partition_by)
+    vals = df.filter(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
+    vals = vals.withColumn("_tie", F.monotonically_increasing_id())
+    ranked = with_sequence(vals, ["_v", "_tie"], keys, seq_col="_rank").select(*keys, "_rank", "_v")
+    n = ranked.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    pos = n.select(*keys, "_n", F.posexplode(F.array(*[F.lit(float(q)) for q in qs])).alias(f"{out}_index", "_q"))
+    pos = pos.withColumn("_p", F.col("_q") * (F.col("_n") - 1))
+    pos = (pos.withColumn("_lo", F.floor("_p").cast("long")).withColumn("_hi", F.ceil("_p").cast("long"))
+           .withColumn("_frac", F.col("_p") - F.col("_lo")))
+    lo = ranked.select(*keys, F.col("_rank").alias("_lo"), F.col("_v").alias("_vlo"))
+    hi = ranked.select(*keys, F.col("_rank").alias("_hi"), F.col("_v").alias("_vhi"))
+    got = pos.join(lo, [*keys, "_lo"]).join(hi, [*keys, "_hi"])
+    return got.select(*keys, f"{out}_index",
+                      (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")).alias(out))

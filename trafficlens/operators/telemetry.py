@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trafficlens.functions.columns import MICROS
+from trafficlens.operators.ordering import exact_quantiles
 
 FEATURES = ("avg_response_time", "request_count", "error_rate", "five_xx_rate", "four_xx_rate", "payload_avg_size",
             "unique_ip_count", "cpu_usage", "memory_usage")
@@ -135,13 +136,17 @@ def _long_form(df: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def feature_profile(df: DataFrame, features: Sequence[str] = FEATURES + ("label",)) -> DataFrame:
     """count, mean, sample deviation, min, quartiles and max per feature,
-    in one pass over the table turned into (feature, value) rows."""
+    in one pass over the table turned into (feature, value) rows; quartiles
+    from ranked values (``exact_quantiles``)."""
     long = _long_form(df, features).filter(F.col("value").isNotNull())
     agg = long.groupBy("_fi", "feature").agg(
         F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"), F.percentile("value", [0.25, 0.5, 0.75]).alias("_q"), F.max("value").alias("max"))
-    return agg.orderBy("_fi").select("feature", "count", "mean", "std", "min", F.col("_q")[0].alias("q25"),
-                                     F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"), "max")
+        F.min("value").alias("min"), F.max("value").alias("max"))
+    qs = exact_quantiles(long, "value", [0.25, 0.5, 0.75], ["feature"])
+    wide = qs.groupBy("feature").pivot("q_index", [0, 1, 2]).agg(F.first("q"))
+    out = agg.join(wide, "feature", "left")
+    return out.orderBy("_fi").select("feature", "count", "mean", "std", "min", F.col("0").alias("q25"),
+                                     F.col("1").alias("q50"), F.col("2").alias("q75"), "max")
 
 
 def feature_correlation(df: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
