@@ -60,6 +60,9 @@ def gateway_blocklist(spark: SparkSession, base: str, out_dir: str | None = None
     """
     prof = gateway_profiles(spark, base)
     if out_dir:
+        # four outputs read the replay: cut its lineage once in the shared checkpoint folder
+        checkpoint_dir(spark)
+        prof = prof.checkpoint(eager=True)
         cl.block_decisions(prof).write.mode("overwrite").parquet(os.path.join(out_dir, "decisions"))
         events = prof.select("id", "allowed")
         scored = _scores(spark, base).join(events, "id")
