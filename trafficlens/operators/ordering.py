@@ -6,12 +6,11 @@ key that holds a large share of the rows, such as a hot client IP) runs in
 one task.  The helpers here give the same results with balanced tasks:
 
 * ``with_sequence`` numbers rows 0, 1, 2, ... in a total order, optionally
-  restarting per key.  Rows are range-partitioned on (key, order), which
-  splits even a single hot key over many partitions, and each partition adds
-  the row counts of the partitions before it (a table with one row per
-  partition and key, joined back).  The ranged rows are checkpointed so
-  that a recomputation (or a lost executor) cannot move rows between
-  partitions behind the offsets' back.
+  restarting per key.  Rows are bucketed by ranges of (key, order), which
+  splits even a single hot key over many buckets by quantiles of its time
+  column, and each bucket adds the row counts of the buckets before it.
+  The bucket bounds are computed once and kept as data, so a recomputed
+  task (or a lost executor) cannot move rows between buckets.
 * ``with_blocks`` cuts a numbered sequence into blocks of ``block_rows`` and
   copies the last ``halo`` rows of each block into the next one, so a frame
   of the ``halo`` previous rows can be evaluated per block.
@@ -25,8 +24,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-
-from trafficlens.session import checkpoint_dir
+from pyspark.sql import types as T
 
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
@@ -38,36 +36,75 @@ def _partition_count(df: DataFrame) -> int:
     return max(int(conf), 1)
 
 
+def _bucket_of(value, bounds) -> Column:
+    """Index of the bucket holding ``value``: how many bounds are <= it."""
+    return F.size(F.filter(bounds, lambda b: b <= value))
+
+
 def with_sequence(df: DataFrame, order_by: Sequence[str], partition_by: Sequence[str] = (),
-                  seq_col: str = "seq", num_partitions: int | None = None) -> DataFrame:
+                  seq_col: str = "seq", num_partitions: int | None = None, hot_rows: int | None = None) -> DataFrame:
     """Add ``seq_col``: the 0-based rank of each row in ``order_by`` order,
     restarting for every distinct ``partition_by`` value.
 
     ``order_by`` must be unique within a partition key (end it with an id).
+    Rows are cut into buckets by ranges of the first ``order_by`` column;
+    each bucket is ranked on its own and adds the row counts of the buckets
+    before it.  Without keys the ranges are global quantiles; with keys,
+    only keys holding more than ``hot_rows`` rows are cut, by quantiles of
+    their own rows, and every other key is one bucket.  The bounds are
+    computed once and kept as data, so a recomputed task puts every row in
+    the same bucket and the counts always agree with the ranks.
     """
-    keys = list(partition_by) + list(order_by)
+    spark = df.sparkSession
+    keys = list(partition_by)
+    first = order_by[0]
     n = num_partitions or _partition_count(df)
-    ranged = (df.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys])
-              .sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in keys])
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_pos", F.monotonically_increasing_id()
-                          - F.shiftleft(F.col("_pid").cast("long"), _POS_BITS)))
-    # The partition a row lands in depends on sampled range bounds.  The
-    # offsets and the rows must see the same partitions, so the ranged rows
-    # are checkpointed (to the shared checkpoint folder) and both read that.
-    checkpoint_dir(df.sparkSession)
-    ranged = ranged.checkpoint(eager=True)
-    part_keys = ["_pid"] + list(partition_by)
-    counts = ranged.groupBy(*part_keys).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_pos").alias("_first"))
-    before = Window.partitionBy(*partition_by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
-    offsets = offsets.select(*part_keys, "_offset", "_first")
-    if not partition_by:
-        # one row per partition: bounded by the partition count, safe to broadcast
+    fractions = [i / n for i in range(1, n)]
+    order_cols = [F.col(c).asc_nulls_first() for c in order_by]
+    rangeable = isinstance(df.schema[first].dataType, (T.NumericType, T.DateType, T.TimestampType))
+    if not keys:
+        # a leading column without a numeric order (text) stays one bucket
+        bounds = _quantiles_any(df, first, fractions) if rangeable and n > 1 else []
+        bounds = sorted({b for b in bounds if b is not None})
+        bucketed = df.withColumn("_bkt", _bucket_of(F.col(first), F.array(*[F.lit(b) for b in bounds])))
+        bkeys = ["_bkt"]
+    else:
+        total = df.count()
+        limit = hot_rows or max(1, total // max(n, 1))
+        counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_kc"))
+        hot = counts.filter(F.col("_kc") > limit) if rangeable else counts.filter(F.lit(False))
+        cuts = max(2, n)
+        hot_bounds = (df.join(hot.select(*keys), keys, "left_semi").groupBy(*keys)
+                      .agg(F.percentile_approx(F.col(first), [i / cuts for i in range(1, cuts)], 1000).alias("_b"))
+                      .collect())
+        if hot_bounds:
+            # a handful of hot keys, each with its bounds: small by construction
+            schema = T.StructType([df.schema[k] for k in keys] + [
+                T.StructField("_b", T.ArrayType(df.schema[first].dataType))])
+            bdf = spark.createDataFrame([tuple(r) for r in hot_bounds], schema)
+            bucketed = df.join(F.broadcast(bdf), keys, "left")
+            bucketed = bucketed.withColumn("_bkt", F.when(F.col("_b").isNull(), F.lit(0))
+                                           .otherwise(_bucket_of(F.col(first), F.array_distinct("_b")))).drop("_b")
+        else:
+            bucketed = df.withColumn("_bkt", F.lit(0))
+        bkeys = keys + ["_bkt"]
+    ranked = bucketed.withColumn("_pos", F.row_number().over(Window.partitionBy(*bkeys).orderBy(*order_cols)) - 1)
+    sizes = bucketed.groupBy(*bkeys).agg(F.count(F.lit(1)).alias("_cnt"))
+    before = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*bkeys, F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset"))
+    if not keys:
+        # one row per bucket: bounded by the bucket count, safe to broadcast
         offsets = F.broadcast(offsets)
-    joined = ranged.join(offsets, on=part_keys, how="inner")
-    return (joined.withColumn(seq_col, F.col("_offset") + F.col("_pos") - F.col("_first"))
-            .drop("_pid", "_pos", "_offset", "_first"))
+    joined = ranked.join(offsets, on=bkeys, how="inner")
+    return joined.withColumn(seq_col, F.col("_offset") + F.col("_pos")).drop("_bkt", "_pos", "_offset")
+
+
+def _quantiles_any(df: DataFrame, col: str, fractions: Sequence[float]) -> list:
+    """Approximate quantiles of an orderable column (numbers or times)."""
+    if not fractions:
+        return []
+    row = df.agg(F.percentile_approx(F.col(col), list(fractions), 1000).alias("q")).first()
+    return list(row["q"] or [])
 
 
 def with_blocks(df: DataFrame, seq_col: str, halo: int, block_rows: int = DEFAULT_BLOCK_ROWS,
