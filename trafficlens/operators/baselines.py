@@ -167,7 +167,8 @@ def evasion_signals(series: DataFrame, sensitivity: str = "high") -> DataFrame:
     and agent_entropy.
     """
     L, e = SENSITIVITY[sensitivity]["L"], SENSITIVITY[sensitivity]["e"]
-    seq = with_sequence(series, ["window_start", "endpoint"])
+    # one row per (endpoint, window): read by several sequence passes, kept once
+    seq = with_sequence(series.persist(), ["window_start", "endpoint"]).persist()
     gap_ok = F.coalesce(F.col("mean_gap") > 0, F.lit(False))
     pay_ok = F.coalesce(F.col("payload_mean") > 0, F.lit(False))
     s = _filtered_frame_stats(seq, "mean_gap", gap_ok, 100, "gap", {"n": F.count, "sd": F.stddev_pop})

@@ -42,9 +42,12 @@ def kolmogorov_sf(z: Column, terms: int = 12) -> Column:
 
 
 def drift_stats(reference: DataFrame, current: DataFrame, group_cols: Sequence[str] = (),
-                alpha: float = 0.05) -> DataFrame:
+                alpha: float = 0.05, keep: bool = False) -> DataFrame:
     """Compare long-form ``current`` (group_cols..., feature, value) with
-    long-form ``reference`` (feature, value), per group and feature."""
+    long-form ``reference`` (feature, value), per group and feature.
+
+    With ``keep`` the table of distinct values, read by several passes, is
+    persisted (it spills to disk); per-batch callers leave it off."""
     g = list(group_cols)
     keys = g + ["feature"]
     ref_counts = reference.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("rc"))
@@ -53,6 +56,8 @@ def drift_stats(reference: DataFrame, current: DataFrame, group_cols: Sequence[s
     # every group meets every reference value of its features
     ref_g = groups.join(ref_counts, "feature")
     both = ref_g.join(cur_counts, keys + ["value"], "full_outer").fillna(0, subset=["rc", "cc"])
+    if keep:
+        both = both.persist()
     totals = both.groupBy(*keys).agg(F.sum("rc").alias("n"), F.sum("cc").alias("m"))
     seq = with_sequence(both, ["value"], keys)
     seq = running_sums(seq, "seq", {"_cr": F.col("rc"), "_cc": F.col("cc")}, keys)
@@ -87,7 +92,7 @@ def drift_report(reference_rows: DataFrame, current_rows: DataFrame, features: S
     (ks 0, p 1, wasserstein 0, NULL moments on that side)."""
     ref = long_form(reference_rows, features)
     cur = long_form(current_rows, features)
-    stats = drift_stats(ref, cur)
+    stats = drift_stats(ref, cur, keep=True)
     names = reference_rows.sparkSession.createDataFrame([(f, i) for i, f in enumerate(features)],
                                                         "feature string, _i int")
     out = names.join(stats, "feature", "left")

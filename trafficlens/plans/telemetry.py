@@ -83,7 +83,7 @@ def daily_drift_checks(spark: SparkSession, base: str, cut: datetime = SPLIT_AT)
     t = _telemetry(spark, base)
     ref = dr.long_form(t.filter(F.col("ts") < F.lit(cut)), tm.FEATURES)
     cur = dr.long_form(t.filter(F.col("ts") >= F.lit(cut)).withColumn("day", F.to_date("ts")), tm.FEATURES, ["day"])
-    return dr.drift_stats(ref, cur, ["day"])
+    return dr.drift_stats(ref, cur, ["day"], keep=True)
 
 
 def drift_summary(spark: SparkSession, base: str, cut: datetime = SPLIT_AT) -> DataFrame:
