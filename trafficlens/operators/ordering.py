@@ -56,6 +56,10 @@ def with_sequence(df: DataFrame, order_by: Sequence[str], partition_by: Sequence
     the same bucket and the counts always agree with the ranks.
     """
     spark = df.sparkSession
+    # the bounds are found by small jobs over the input before the ranking
+    # reads it again: keep it (memory, spilling to disk) instead of
+    # recomputing it each time
+    df = df.persist()
     keys = list(partition_by)
     first = order_by[0]
     n = num_partitions or _partition_count(df)

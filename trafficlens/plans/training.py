@@ -79,8 +79,8 @@ def misuse_classifier(spark: SparkSession, base: str, seed: int = 42) -> DataFra
     """Class-balanced logistic regression on scaled corpus behaviour
     windows; misuse probability per window, with a stratified test split."""
     windows = md.fill_features(corpus_windows_frame(spark, base), CORPUS_FEATURES)
-    split = md.stratified_split(windows, "is_anomalous", "window_index", 0.2, seed)
-    train = md.balanced_weights(split.filter(F.col("split") == "train"), "is_anomalous")
+    split = md.stratified_split(windows, "is_anomalous", "window_index", 0.2, seed).cache()
+    train = md.balanced_weights(split.filter(F.col("split") == "train"), "is_anomalous").cache()
     n = max(train.count(), 1)
     model = md.logistic_pipeline(CORPUS_FEATURES, "is_anomalous", reg=1.0 / n).fit(train)
     scored = md.positive_probability(model.transform(split), "misuse_probability")
@@ -95,7 +95,7 @@ def next_failure_model(spark: SparkSession, base: str, test_share: float = 0.2,
     labelled = md.fill_features(feat.next_window_labels(windows), WINDOW_FEATURES)
     cut = labelled.agg(F.percentile(F.unix_micros("window_start"), 1 - test_share).alias("_cut"))
     labelled = labelled.crossJoin(F.broadcast(cut)).withColumn(
-        "split", F.when(F.unix_micros("window_start") <= F.col("_cut"), "train").otherwise("test")).drop("_cut")
+        "split", F.when(F.unix_micros("window_start") <= F.col("_cut"), "train").otherwise("test")).drop("_cut").cache()
     train = md.balanced_weights(labelled.filter(F.col("split") == "train"), "next_failure")
     model = md.logistic_pipeline(WINDOW_FEATURES, "next_failure").fit(train)
     scored = md.positive_probability(model.transform(labelled), "next_failure_probability")
@@ -168,7 +168,8 @@ def train_robust_detectors(spark: SparkSession, base: str, folds: int = 5, seed:
     path = out or _model_dir(spark, "robust")
     windows = md.fill_features(corpus_windows_frame(spark, base), CORPUS_FEATURES)
     split = md.stratified_split(windows, "is_anomalous", "window_index", 0.2, seed).cache()
-    train = md.stratified_folds(split.filter(F.col("split") == "train"), "is_anomalous", "window_index", folds, seed)
+    train = md.stratified_folds(split.filter(F.col("split") == "train"), "is_anomalous", "window_index", folds,
+                                seed).cache()
     rows = []
     for k in range(folds):
         fit_on = md.balanced_weights(train.filter(F.col("fold") != k), "is_anomalous")
@@ -233,7 +234,7 @@ def hybrid_risk(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
     ruled = behaviour_rules(feats_df).withColumnRenamed("score", "rule_score")
     iso = md.fit_isolation_forest(ruled, CLIENT_FEATURES, n_trees=100, seed=seed, key="id")
     scored = iso.transform(ruled)
-    corpus = md.fill_features(corpus_windows_frame(spark, base), CORPUS_FEATURES)
+    corpus = md.fill_features(corpus_windows_frame(spark, base), CORPUS_FEATURES).cache()
     misuse = md.logistic_pipeline(CORPUS_FEATURES, "is_anomalous").fit(md.balanced_weights(corpus, "is_anomalous"))
     scored = md.positive_probability(misuse.transform(scored), "misuse_probability").drop(
         "raw_features", "features", "rawPrediction", "probability", "prediction")
@@ -262,7 +263,7 @@ def request_threat_scoring(spark: SparkSession, base: str, seed: int = 42, backg
     iso = md.fit_isolation_forest(cf, CLIENT_FEATURES, n_trees=50, seed=seed, key="id")
     scored = iso.transform(scored)
     scored = heuristic_score(scored, out="heuristic")
-    threat = sc.ensemble_threat(scored, forest="forest_probability", isolation_raw="iso_score")
+    threat = sc.ensemble_threat(scored, forest="forest_probability", isolation_raw="iso_score").cache()
     bg = np.asarray(cf.select(*CLIENT_FEATURES).orderBy(F.xxhash64(F.lit(seed), "id")).limit(background_rows)
                     .collect(), dtype=float)
     why = md.explain(threat.filter(F.col("flagged")), arrays, CLIENT_FEATURES, bg, key="id")
