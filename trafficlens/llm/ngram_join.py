@@ -32,8 +32,9 @@ from trafficlens.llm.tables import map_columns, materialize, read_table, shuffle
 
 SHINGLE_WORDS = 5
 PERCENT = 75
-_BATCH_SHINGLES = 1 << 21
-_BLOCK_SHINGLES = 1 << 21
+_BATCH_SHINGLES = 1 << 20
+_BLOCK_SHINGLES = 1 << 20
+_PART_SETS = 1 << 18
 _SHARD_SHINGLES = 1 << 18
 _BROADCAST_IDS = 1 << 21  # 16 MB of document ids
 _PROBES = 64
@@ -136,33 +137,52 @@ def _support_rows(keys: list[int], sets: list[np.ndarray], blocks: int) -> dict:
     return out
 
 
-def _block_support(block: pa.Table) -> pa.Table:
-    """How many shingles of the block each set shares with another set."""
-    def joined(name: str, kind) -> np.ndarray:
-        return np.frombuffer(b"".join(block.column(name).to_pylist()), dtype=kind)
+def _joined(rows: pa.Table, name: str, kind) -> np.ndarray:
+    return np.frombuffer(b"".join(rows.column(name).to_pylist()), dtype=kind)
 
-    owner = np.repeat(joined("keys", np.int64), joined("sizes", np.uint32))
-    shingles = joined("shingles", np.uint32)
-    order = np.argsort(shingles)
+
+def _block_support(parts: int, block: pa.Table) -> pa.Table:
+    """How many shingles of the block each set shares with another set, packed
+    by part of the sets."""
+    owner = np.repeat(_joined(block, "keys", np.int64), _joined(block, "sizes", np.uint32))
+    shingles = _joined(block, "shingles", np.uint32)
+    order = np.lexsort((owner, shingles))
     shingles, owner = shingles[order], owner[order]
-    first = np.flatnonzero(np.concatenate([[True], shingles[1:] != shingles[:-1]])) if len(shingles) else np.zeros(0, np.int64)
+    new = np.concatenate([[True], shingles[1:] != shingles[:-1]])[:len(shingles)]
+    once = new | np.concatenate([[True], owner[1:] != owner[:-1]])[:len(shingles)]
+    first = np.flatnonzero(new)
     sizes = np.diff(np.append(first, len(shingles)))
-    other = owner != np.repeat(owner[first], sizes)
-    shared = np.logical_or.reduceat(other, first) | (owner[first] == 0) if len(first) else np.zeros(0, bool)
-    shared = np.repeat(shared, sizes) & (owner != 0)
-    pairs = np.unique(np.rec.fromarrays([owner[shared], shingles[shared]], names="owner,shingle"))
-    keys = np.concatenate([pairs["owner"], joined("counted", np.int64)])
-    counts = np.concatenate([np.ones(len(pairs), np.int64), joined("counts", np.uint32).astype(np.int64)])
+    known = np.logical_or.reduceat(owner == 0, first) if len(first) else np.zeros(0, bool)
+    shared = np.repeat(known | (owner[first] != owner[first + sizes - 1]), sizes)
+    keys = np.concatenate([owner[shared & once & (owner != 0)], _joined(block, "counted", np.int64)])
+    counts = np.ones(len(keys), np.int64)
+    counts[len(keys) - len(_joined(block, "counts", np.uint32)):] = _joined(block, "counts", np.uint32)
+    keys, counts = _summed(keys, counts)
+    part = keys % parts
+    order = np.argsort(part, kind="stable")
+    cuts = np.searchsorted(part[order], np.arange(parts + 1))
+    slices = [order[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+    return pa.table({"part": pa.array(np.arange(parts), pa.int64()), "keys": [keys[x].tobytes() for x in slices],
+                     "counts": [counts[x].tobytes() for x in slices]})
+
+
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     keys, back = np.unique(keys, return_inverse=True)
     total = np.bincount(back, weights=counts, minlength=len(keys)).astype(np.int64)
-    return pa.table({"set_key": keys[total > 0], "support": total[total > 0]})
+    return keys[total > 0], total[total > 0]
+
+
+def _part_support(part: pa.Table) -> pa.Table:
+    keys, counts = _summed(_joined(part, "keys", np.int64), _joined(part, "counts", np.int64))
+    return pa.table({"set_key": keys, "support": counts})
 
 
 def candidate_keys(documents: DataFrame, sets: DataFrame) -> DataFrame:
     """set_key of the sets that share enough shingles with other sets to link;
     a few more may be among them, never fewer."""
-    total = sets.agg(F.sum("n_shingles")).first()[0] or 0
-    blocks = max(shuffle_partitions(documents.sparkSession), total // _BLOCK_SHINGLES)
+    rows, total = sets.agg(F.count(F.lit(1)), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
+    least = shuffle_partitions(documents.sparkSession)
+    blocks, parts = max(least, total // _BLOCK_SHINGLES), max(least, rows // _PART_SETS)
 
     def deal(batches: Iterator[dict]) -> Iterator[dict]:
         waiting: dict[int, np.ndarray] = {}
@@ -182,8 +202,9 @@ def candidate_keys(documents: DataFrame, sets: DataFrame) -> DataFrame:
 
     dealt = map_columns(documents.select("text"), deal,
                         "block int, keys binary, sizes binary, shingles binary, counted binary, counts binary")
-    support = (dealt.groupBy("block").applyInArrow(_block_support, "set_key long, support long")
-               .groupBy("set_key").agg(F.sum("support").alias("support")))
+    support = (dealt.groupBy("block")
+               .applyInArrow(lambda block: _block_support(parts, block), "part long, keys binary, counts binary")
+               .groupBy("part").applyInArrow(_part_support, "set_key long, support long"))
     classes = sets.filter("n_shingles > 0").groupBy("set_key").agg(F.max("n_shingles").alias("n"))
     return classes.join(support, "set_key").filter(F.col("support") * 100 >= F.col("n") * PERCENT).select("set_key")
 
