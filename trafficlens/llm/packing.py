@@ -17,7 +17,6 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,40 +34,51 @@ PIECE_COLUMNS = [c.split()[0] for c in PIECE_SCHEMA.split(", ")]
 
 #: The split of the word tokenizer, and the characters for which it can be
 #: applied before normalization: Latin letters, common punctuation, white space.
-_WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-_UNUSUAL = re.compile("[^\t-\r -~\xa0-įı-ſ‐-‧€]|<\\|")
-_KNOWN_WORDS = 400_000
+_WORDS = re.compile(r"[^\W\d_]+|\d|'s|'t|'re|'ve|'m|'ll|'d|(?:[^\s\w]|_)+")
+_UNUSUAL = re.compile("[^\t-\r -~\xa0-±´-¸º»¿-įı-ſ‐-‧€]|<\\|")
+_KNOWN_WORDS = 500_000
 
 
-class WordIds(dict):
+class WordIds:
     """Token ids of texts, as little-endian 32-bit integers.
 
     The word tokenizer encodes each word by itself, so a word's ids are kept
     and a text's ids are put together from them.  Texts with characters that
-    normalization might join or change go to the tokenizer whole.  At most
-    ``_KNOWN_WORDS`` words are kept.
+    normalization might join or change go to the tokenizer whole.  When
+    ``_KNOWN_WORDS`` words are known, those not used again until as many new
+    ones have come are forgotten.
     """
 
     def __init__(self, path: str):
-        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-
-    def _encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= _KNOWN_WORDS:
-            self.clear()
-        ids = self._encode(word)
-        if len(word) <= 64:
-            self[word] = ids
-        return ids
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
+
+    def _learn(self, words: set[str]) -> None:
+        """Encode unknown words in one go; spaces keep them apart."""
+        if len(self.known) >= _KNOWN_WORDS:
+            self.known, self.older = {}, self.known
+        for word in words & self.older.keys():
+            self.known[word] = self.older[word]
+        new = [w for w in words if w not in self.known]
+        found = self.tokenizer.encode(" ".join(new), add_special_tokens=False)
+        ids = np.array(found.ids, dtype="<u4").tobytes()
+        starts = np.searchsorted(np.array(found.word_ids, dtype=np.int64), np.arange(len(new) + 1)) * 4
+        for word, begin, end in zip(new, starts[:-1].tolist(), starts[1:].tolist(), strict=True):
+            self.known[word] = ids[begin:end]
 
     def encode(self, text: str) -> bytes:
         if _UNUSUAL.search(text):
-            return self._encode(text)
-        return b"".join(map(self.__getitem__, _WORDS.findall(text.lower())))
+            return self._ids(text).tobytes()
+        words = _WORDS.findall(text.lower())
+        unknown = set(words).difference(self.known)
+        if unknown:
+            self._learn(unknown | set(words) if len(self.known) >= _KNOWN_WORDS else unknown)
+        return b"".join(map(self.known.__getitem__, words))
 
 
 @lru_cache(maxsize=1)
