@@ -29,7 +29,7 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficlens.llm.tables import map_columns, materialize, read_table, shared_folder
+from trafficlens.llm.tables import map_columns, materialize, read_table, shared_folder, shuffle_partitions
 
 DATA_MEMBER = "archive/data.warc.gz"
 INDEX_MEMBER = "indexes/index.cdxj"
@@ -245,7 +245,9 @@ def read_records(ranges: DataFrame) -> DataFrame:
                     data = source.read(length)
                 yield _columns((r for r in map(parse_record, _unpacked(data)) if r), names)
 
-    return map_columns(ranges.repartition("path", "start"), read, RECORD_SCHEMA)
+    # a fixed number: the ranges are small rows that stand for much reading
+    dealt = ranges.repartition(shuffle_partitions(ranges.sparkSession), "path", "start")
+    return map_columns(dealt, read, RECORD_SCHEMA)
 
 
 def _unpacked(data: bytes) -> Iterator[bytes]:
