@@ -36,17 +36,18 @@ PIECE_COLUMNS = [c.split()[0] for c in PIECE_SCHEMA.split(", ")]
 #: applied before normalization: Latin letters, common punctuation, white space.
 _WORDS = re.compile(r"[^\W\d_]+|\d|'s|'t|'re|'ve|'m|'ll|'d|(?:[^\s\w]|_)+")
 _UNUSUAL = re.compile("[^\t-\r -~\xa0-±´-¸º»¿-įı-ſ‐-‧€]|<\\|")
-_KNOWN_WORDS = 500_000
+_KNOWN_RUNS = 600_000
 
 
 class WordIds:
     """Token ids of texts, as little-endian 32-bit integers.
 
-    The word tokenizer encodes each word by itself, so a word's ids are kept
-    and a text's ids are put together from them.  Texts with characters that
-    normalization might join or change go to the tokenizer whole.  When
-    ``_KNOWN_WORDS`` words are known, those not used again until as many new
-    ones have come are forgotten.
+    The word tokenizer encodes each word by itself and no word goes over white
+    space.  So the ids of the runs between white space are kept, and a text's
+    ids are put together from them.  Texts with characters that normalization
+    might join or change go to the tokenizer whole.  When ``_KNOWN_RUNS`` runs
+    are known, those not used again until as many new ones have come are
+    forgotten.
     """
 
     def __init__(self, path: str):
@@ -58,27 +59,31 @@ class WordIds:
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
 
-    def _learn(self, words: set[str]) -> None:
-        """Encode unknown words in one go; spaces keep them apart."""
-        if len(self.known) >= _KNOWN_WORDS:
-            self.known, self.older = {}, self.known
-        for word in words & self.older.keys():
-            self.known[word] = self.older[word]
-        new = [w for w in words if w not in self.known]
+    def _learn(self, runs: set[str]) -> None:
+        """Add runs: their new words are encoded in one go, kept apart by spaces."""
+        for run in runs & self.older.keys():
+            self.known[run] = self.older[run]
+        parts = {run: _WORDS.findall(run) for run in runs if run not in self.known}
+        new = list({word for words in parts.values() for word in words}.difference(self.known))
         found = self.tokenizer.encode(" ".join(new), add_special_tokens=False)
         ids = np.array(found.ids, dtype="<u4").tobytes()
         starts = np.searchsorted(np.array(found.word_ids, dtype=np.int64), np.arange(len(new) + 1)) * 4
         for word, begin, end in zip(new, starts[:-1].tolist(), starts[1:].tolist(), strict=True):
             self.known[word] = ids[begin:end]
+        for run, words in parts.items():
+            if len(words) != 1:
+                self.known[run] = b"".join([self.known[word] for word in words])
 
     def encode(self, text: str) -> bytes:
         if _UNUSUAL.search(text):
             return self._ids(text).tobytes()
-        words = _WORDS.findall(text.lower())
-        unknown = set(words).difference(self.known)
+        runs = text.lower().split()
+        if len(self.known) >= _KNOWN_RUNS:
+            self.known, self.older = {}, self.known
+        unknown = set(runs).difference(self.known)
         if unknown:
-            self._learn(unknown | set(words) if len(self.known) >= _KNOWN_WORDS else unknown)
-        return b"".join(map(self.known.__getitem__, words))
+            self._learn(unknown)
+        return b"".join(map(self.known.__getitem__, runs))
 
 
 @lru_cache(maxsize=1)
