@@ -133,8 +133,11 @@ def training_windows(texts: list[str], count: int = TRAINING_WINDOWS, seed: int
 def train_tagger(documents: DataFrame, texts: int = TRAINING_TEXTS) -> SpanTagger:
     """A tagger fitted on windows of at most ``texts`` documents, those with
     the smallest hash of their id."""
-    sample = (documents.filter("text is not null").select("doc_id", "text")
-              .orderBy(F.xxhash64(F.col("doc_id").cast("long")), "text").limit(texts).collect())
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    chosen = [r["doc_id"] for r in rows.filter("text is not null and doc_id is not null").select("doc_id").distinct()
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(texts).collect()]
+    sample = rows.filter(F.col("doc_id").isin(chosen)).groupBy("doc_id").agg(F.min("text").alias("text")).collect()
+    sample = sorted(sample)
     return SpanTagger(len(KINDS) + 1).fit(*training_windows([r["text"] for r in sample]))
 
 
