@@ -14,6 +14,7 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +32,7 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _SIGN = re.compile(r"[0-9@]|\bat\b", re.ASCII)
 _REACH = 24
+_TEXTS_TOGETHER = 500
 
 Span = tuple[int, int, int]  # start, kind, end
 
@@ -169,9 +171,14 @@ def _stretches(text: str) -> list[tuple[int, int]]:
     return [(b, e) for b, e in found]
 
 
-def find_spans(texts: list[str], tagger: SpanTagger) -> list[tuple[list[Span], list[Span]]]:
+def find_spans(texts: list[str], tagger: SpanTagger) -> Iterator[tuple[list[Span], list[Span]]]:
     """(pattern spans, all spans) of each text.  The tagger's spans are added
     where they are plausible and meet no other span."""
+    for first in range(0, len(texts), _TEXTS_TOGETHER):
+        yield from _find_spans(texts[first:first + _TEXTS_TOGETHER], tagger)
+
+
+def _find_spans(texts: list[str], tagger: SpanTagger) -> list[tuple[list[Span], list[Span]]]:
     based = [pattern_spans(t) for t in texts]
     places = [(i, begin, end) for i, t in enumerate(texts) for begin, end in _stretches(t)]
     every = [list(b) for b in based]
@@ -193,7 +200,7 @@ def find_personal_data(documents: DataFrame, tagger: SpanTagger) -> DataFrame:
     entry ``kind:start:end`` in characters.  Null text has none."""
     def find(batches: Iterator[dict]) -> Iterator[dict]:
         for batch in batches:
-            found = find_spans([t or "" for t in batch["text"]], tagger)
+            found = list(find_spans([t or "" for t in batch["text"]], tagger))
             yield {"doc_id": batch["doc_id"], "patterns": [written(b) for b, _ in found],
                    "spans": [written(e) for _, e in found]}
 
@@ -216,9 +223,10 @@ def redact_texts(documents: DataFrame, tagger: SpanTagger, text: str = "text") -
     """``documents`` with the personal data in ``text`` replaced; other columns
     and rows, null text included, stay as they are."""
     @F.pandas_udf("string")
-    def clean(column):
-        found = find_spans(column.fillna("").tolist(), tagger)
-        return column.where(column.isna(), [redacted(t, every) for t, (_, every) in zip(column.fillna(""), found, strict=True)])
+    def clean(column: pd.Series) -> pd.Series:
+        texts = column.fillna("").tolist()
+        found = find_spans(texts, tagger)
+        return column.where(column.isna(), [redacted(t, spans) for t, (_, spans) in zip(texts, found, strict=True)])
 
     return documents.withColumn(text, clean(F.col(text)))
 

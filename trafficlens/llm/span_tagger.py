@@ -11,6 +11,7 @@ from __future__ import annotations
 import numpy as np
 
 WINDOW = 48
+_TOGETHER = 1024
 _SIGNS = "0abcdefghijklmnopqrstuvwxyz @.-+()_%/,:\n"
 _LETTER, _OTHER = len(_SIGNS), len(_SIGNS) + 1
 _CODES = np.full(0x250, _OTHER)
@@ -51,8 +52,9 @@ class SpanTagger:
 
     # --- network -----------------------------------------------------------
 
-    def _read(self, codes: np.ndarray, side: str) -> tuple[np.ndarray, list]:
-        """Hidden states (window, place, hidden) of one direction."""
+    def _read(self, codes: np.ndarray, side: str, remember: bool = True) -> tuple[np.ndarray, list]:
+        """Hidden states (window, place, hidden) of one direction, and what
+        learning needs of each step."""
         w, h = self.weights, self.hidden
         state = cell = np.zeros((len(codes), h))
         states, memory = np.empty((*codes.shape, h)), []
@@ -65,7 +67,8 @@ class SpanTagger:
             squashed = np.tanh(cell)
             state = gates[:, 2 * h:] * squashed
             states[:, t] = state
-            memory.append((t, gates, new, old, squashed, before))
+            if remember:
+                memory.append((t, gates, new, old, squashed, before))
         return states, memory
 
     def _read_back(self, codes: np.ndarray, side: str, memory: list, above: np.ndarray, grads: dict) -> None:
@@ -89,7 +92,7 @@ class SpanTagger:
 
     def scores(self, codes: np.ndarray) -> np.ndarray:
         """Tag scores (window, place, tag)."""
-        both = np.concatenate([self._read(codes, side)[0] for side in ("left", "right")], axis=2)
+        both = np.concatenate([self._read(codes, side, remember=False)[0] for side in ("left", "right")], axis=2)
         return both @ self.weights["out"] + self.weights["out_bias"]
 
     # --- learning ------------------------------------------------------------
@@ -149,9 +152,9 @@ class SpanTagger:
                 places.append((number, begin))
         sums = [np.zeros((len(codes) + WINDOW, self.tags)) for codes in stretches]
         times = [np.zeros((len(codes) + WINDOW, 1)) for codes in stretches]
-        for first in range(0, len(windows), 4096):
-            found = self.scores(np.stack(windows[first:first + 4096]))
-            for (number, begin), score in zip(places[first:first + 4096], found, strict=True):
+        for first in range(0, len(windows), _TOGETHER):
+            found = self.scores(np.stack(windows[first:first + _TOGETHER]))
+            for (number, begin), score in zip(places[first:first + _TOGETHER], found, strict=True):
                 sums[number][begin:begin + WINDOW] += score[:len(sums[number]) - begin]
                 times[number][begin:begin + WINDOW] += 1
         return [self._best_path(s[:len(c)] / n[:len(c)]) for s, n, c in zip(sums, times, stretches, strict=True)]
