@@ -224,9 +224,9 @@ def redact_texts(documents: DataFrame, tagger: SpanTagger, text: str = "text") -
     and rows, null text included, stay as they are."""
     @F.pandas_udf("string")
     def clean(column: pd.Series) -> pd.Series:
-        texts = column.fillna("").tolist()
-        found = find_spans(texts, tagger)
-        return column.where(column.isna(), [redacted(t, spans) for t, (_, spans) in zip(texts, found, strict=True)])
+        texts = [None if isinstance(t, float) else t for t in column.tolist()]
+        found = find_spans([t or "" for t in texts], tagger)
+        return pd.Series([t and redacted(t, spans) for t, (_, spans) in zip(texts, found, strict=True)], dtype=object)
 
     return documents.withColumn(text, clean(F.col(text)))
 
