@@ -20,7 +20,7 @@ from trafficlens.llm.tables import map_columns, read_table
 PROFILE_GRAMS = 400
 UNDETERMINED = "und"
 _SPACE = 32
-_FLUSH = 1 << 21
+_FLUSH = 1 << 19
 
 
 @lru_cache(maxsize=1)
@@ -93,7 +93,7 @@ def gram_counts(labelled: DataFrame) -> DataFrame:
                 if sizes[lang] >= _FLUSH:
                     settle(lang)
                     sizes[lang] = 0
-                    if len(totals[lang][0]) >= _FLUSH:
+                    if len(totals[lang][0]) >= 4 * _FLUSH:
                         yield rows(lang)
         for lang in list(waiting):
             settle(lang)

@@ -14,7 +14,6 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 from pyspark import TaskContext
@@ -36,7 +35,7 @@ PIECE_COLUMNS = [c.split()[0] for c in PIECE_SCHEMA.split(", ")]
 #: applied before normalization: Latin letters, common punctuation, white space.
 _WORDS = re.compile(r"[^\W\d_]+|\d|'s|'t|'re|'ve|'m|'ll|'d|(?:[^\s\w]|_)+")
 _UNUSUAL = re.compile("[^\t-\r -~\xa0-±´-¸º»¿-įı-ſ‐-‧€]|<\\|")
-_KNOWN_RUNS = 600_000
+_KNOWN_RUNS = 300_000
 
 
 class WordIds:
@@ -86,12 +85,6 @@ class WordIds:
         return b"".join(map(self.known.__getitem__, runs))
 
 
-@lru_cache(maxsize=1)
-def _word_ids(path: str) -> WordIds:
-    """One table of known words per Python worker."""
-    return WordIds(path)
-
-
 def document_pieces(documents: DataFrame, tokenizer_path: str, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
     """Cut every row of ``documents`` (doc_id, text; other columns are ignored)
     into pieces of at most ``sequence_tokens`` tokens, end mark included.
@@ -104,7 +97,7 @@ def document_pieces(documents: DataFrame, tokenizer_path: str, sequence_tokens:
     end = np.array([END_OF_DOCUMENT], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[dict]) -> Iterator[dict]:
-        words = _word_ids(tokenizer_path)
+        words = WordIds(tokenizer_path)
         for batch in batches:
             out: dict[str, list] = {name: [] for name in PIECE_COLUMNS}
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
