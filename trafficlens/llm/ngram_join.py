@@ -32,7 +32,7 @@ from trafficlens.llm.tables import map_columns, materialize, read_table, shuffle
 
 SHINGLE_WORDS = 5
 PERCENT = 75
-_BATCH_SHINGLES = 1 << 20
+_BATCH_SHINGLES = 1 << 19
 _BLOCK_SHINGLES = 1 << 20
 _PART_SETS = 1 << 18
 _SHARD_SHINGLES = 1 << 18

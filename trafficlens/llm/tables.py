@@ -58,6 +58,7 @@ def range_bucket(value: Column, bounds: list) -> Column:
     return F.when(value.isNull() | (chunk == 0), F.lit(0)).otherwise((chunk - 1) * step + inside)
 
 
+_ROWS = 1024  # rows turned into Python values at once
 _ARROW = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "boolean": pa.bool_(), "string": pa.string(),
           "binary": pa.binary(), "array<long>": pa.list_(pa.int64()), "array<int>": pa.list_(pa.int32()),
           "array<string>": pa.list_(pa.string())}
@@ -71,7 +72,8 @@ def map_columns(rows: DataFrame, func: Callable[[Iterator[dict]], Iterator[dict]
     fields = pa.schema([(name, _ARROW[kind]) for name, kind in (c.split() for c in schema.split(", "))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for out in func(b.to_pydict() for b in batches):
+        small = (b.slice(at, _ROWS) for b in batches for at in range(0, max(b.num_rows, 1), _ROWS))
+        for out in func(b.to_pydict() for b in small):
             yield pa.RecordBatch.from_pydict(out, schema=fields)
 
     return rows.mapInArrow(run, schema)
