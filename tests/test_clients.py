@@ -3,6 +3,7 @@
 import os
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from trafficlens.operators import clients as cl
 from trafficlens.plans import client_risk as cr
@@ -115,3 +116,11 @@ def test_attribution_band_join(spark, tables_dir):
     best = m.sort_values("id_r").groupby("id_a").first()
     assert set(best.index) == set(got.index)
     assert (best.ip_address == got.loc[best.index, "ip_address"]).all()
+
+
+def test_backfilled_profiles_keep_exact_times(spark, tables_dir):
+    got = cr.client_risk_backfill(spark, tables_dir)
+    events = cr.risk_events(spark, tables_dir, cr.AS_OF)
+    exact = events.groupBy("ip_address").agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+    rows = got.join(exact, "ip_address").collect()
+    assert rows and all((r["first_seen"], r["last_seen"]) == (r["first"], r["last"]) for r in rows)

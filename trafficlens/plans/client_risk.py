@@ -102,6 +102,10 @@ def ip_watchlist(spark: SparkSession, base: str, top: int = 20) -> DataFrame:
     return cl.watchlist(final_gateway_state(spark, base), top)
 
 
+#: Keeps microseconds, which the default JSON format cuts off.
+JSON_TIMES = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def risk_events(spark: SparkSession, base: str, as_of: datetime = AS_OF) -> DataFrame:
     """Every request (threat 0) plus every attributed anomaly, per IP."""
     req = tables.requests(spark, base).filter(F.col("ip_address").isNotNull() & (F.col("ts") <= F.lit(as_of)))
@@ -117,8 +121,8 @@ def client_risk_backfill(spark: SparkSession, base: str, as_of: datetime = AS_OF
     under a declared schema."""
     profiles = cl.risk_profiles_as_of(risk_events(spark, base, as_of), as_of)
     path = out_path or _new_table_path(spark, "ip_risk")
-    profiles.write.mode("overwrite").json(path)
-    return spark.read.schema(RISK_PROFILE_SCHEMA).json(path)
+    profiles.write.mode("overwrite").json(path, timestampFormat=JSON_TIMES)
+    return spark.read.schema(RISK_PROFILE_SCHEMA).json(path, timestampFormat=JSON_TIMES)
 
 
 def high_risk_ips(spark: SparkSession, base: str, as_of: datetime = AS_OF) -> DataFrame:

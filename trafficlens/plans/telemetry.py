@@ -75,7 +75,8 @@ def drift_report(spark: SparkSession, base: str, cut: datetime = SPLIT_AT, histo
     report = dr.drift_report(ref, cur, tm.FEATURES)
     path = history_path or os.path.join(checkpoint_dir(spark), "tables", f"drift-history-{uuid.uuid4().hex}")
     stamp = cur.agg(F.max("ts").alias("check_time"))
-    report.crossJoin(stamp).write.mode("append").json(path)
+    report.crossJoin(stamp).write.mode("append").json(
+        path, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
     return report
 
 

@@ -97,7 +97,7 @@ def next_failure_model(spark: SparkSession, base: str, test_share: float = 0.2,
     labelled = labelled.crossJoin(F.broadcast(cut)).withColumn(
         "split", F.when(F.unix_micros("window_start") <= F.col("_cut"), "train").otherwise("test")).drop("_cut").cache()
     train = md.balanced_weights(labelled.filter(F.col("split") == "train"), "next_failure")
-    model = md.logistic_pipeline(WINDOW_FEATURES, "next_failure").fit(train)
+    model = md.logistic_pipeline(WINDOW_FEATURES, "next_failure", reg=1.0 / max(train.count(), 1)).fit(train)
     scored = md.positive_probability(model.transform(labelled), "next_failure_probability")
     return scored.select("window_start", "split", "failure", "next_failure", "next_failure_probability",
                          F.col("prediction").cast("int").alias("predicted"))
