@@ -108,7 +108,7 @@ JSON_TIMES = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 def risk_events(spark: SparkSession, base: str, as_of: datetime = AS_OF) -> DataFrame:
     """Every request (threat 0) plus every attributed anomaly, per IP."""
-    req = tables.requests(spark, base).filter(F.col("ip_address").isNotNull() & (F.col("ts") <= F.lit(as_of)))
+    req = tables.requests(spark, base, condition=F.col("ip_address").isNotNull() & (F.col("ts") <= F.lit(as_of)))
     ano = tables.anomalies(spark, base).filter(F.col("ts") <= F.lit(as_of))
     attributed = cl.attribute_anomalies(req, ano)
     plain = req.select("ip_address", "ts", F.lit(0.0).alias("threat"), F.lit(False).alias("is_anomaly"))

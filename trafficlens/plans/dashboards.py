@@ -30,8 +30,8 @@ def recent_traffic_stats(spark: SparkSession, base: str, n: int = 500) -> DataFr
 
 
 def endpoint_analytics(spark: SparkSession, base: str, as_of: datetime = AS_OF, hours: float = 1.0) -> DataFrame:
-    return rp.endpoint_analytics(tables.requests(spark, base, "live"), tables.anomalies(spark, base, "live"),
-                                 as_of, hours)
+    return rp.endpoint_analytics(tables.requests(spark, base, "live", rp.in_period("ts", as_of, hours)),
+                                 tables.anomalies(spark, base, "live"), as_of, hours)
 
 
 def search_anomalies(spark: SparkSession, base: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -59,7 +59,7 @@ def top_affected_endpoints(spark: SparkSession, base: str, as_of: datetime = AS_
 
 
 def traffic_overview(spark: SparkSession, base: str, as_of: datetime = AS_OF, hours: float = 24) -> DataFrame:
-    return rp.traffic_overview(tables.requests(spark, base), as_of, hours)
+    return rp.traffic_overview(tables.requests(spark, base, condition=rp.in_period("ts", as_of, hours)), as_of, hours)
 
 
 def emergency_ranking(spark: SparkSession, base: str) -> DataFrame:

@@ -157,23 +157,26 @@ def one_per_id(df: DataFrame, key: str = "id") -> DataFrame:
     return df.dropDuplicates([key])
 
 
-def requests(spark: SparkSession, base: str, mode: str = "all") -> DataFrame:
+def requests(spark: SparkSession, base: str, mode: str = "all", condition: F.Column | None = None) -> DataFrame:
     """Request log, one row per id, with a ``mode`` column.
 
-    ``mode`` is 'live', 'simulation' or 'all'.
+    ``mode`` is 'live', 'simulation' or 'all'.  ``condition`` keeps some of
+    the rows.  Both are applied before copies are removed (copies are
+    identical), so they reach the scan and only kept rows are shuffled.
     """
-    df = one_per_id(read_table(spark, base, "api_logs")).withColumn("mode", mode_of(F.col("is_simulation")))
+    df = _of_mode(read_table(spark, base, "api_logs"), mode)
+    if condition is not None:
+        df = df.filter(condition)
+    return one_per_id(df).withColumn("mode", mode_of(F.col("is_simulation")))
+
+
+def _of_mode(df: DataFrame, mode: str) -> DataFrame:
     if mode == "live":
-        df = df.filter(is_live(F.col("is_simulation")))
-    elif mode == "simulation":
-        df = df.filter(F.col("is_simulation"))
+        return df.filter(is_live(F.col("is_simulation")))
+    if mode == "simulation":
+        return df.filter(F.col("is_simulation"))
     return df
 
 
 def anomalies(spark: SparkSession, base: str, mode: str = "all") -> DataFrame:
-    df = read_table(spark, base, "anomaly_logs")
-    if mode == "live":
-        df = df.filter(is_live(F.col("is_simulation")))
-    elif mode == "simulation":
-        df = df.filter(F.col("is_simulation"))
-    return df
+    return _of_mode(read_table(spark, base, "anomaly_logs"), mode)
