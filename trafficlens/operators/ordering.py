@@ -124,13 +124,6 @@ def with_blocks(df: DataFrame, seq_col: str, halo: int, block_rows: int = DEFAUL
             .withColumn(block_col, base + F.col(halo_col).cast("long")))
 
 
-def trailing_window(partition_by: Sequence[str], seq_col: str, rows: int,
-                    block_col: str = "_block") -> Window:
-    """Frame of the current row and the ``rows`` rows before it, per block."""
-    return (Window.partitionBy(*partition_by, block_col).orderBy(seq_col)
-            .rowsBetween(-rows, Window.currentRow))
-
-
 def running_sums(df: DataFrame, seq_col: str, sums: dict[str, Column],
                  partition_by: Sequence[str] = (), block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Cumulative sums (in ``seq_col`` order, per ``partition_by``) of each

@@ -14,16 +14,6 @@ from pyspark.sql import functions as F
 
 from trafficlens.functions.columns import clip
 
-# Attack rules in order of precedence: (type, severity, tag that proves it,
-# confidence with the tag).
-ATTACK_RULES = (
-    ("sql_injection", "CRITICAL", "SQL_INJECTION", 0.95),
-    ("ddos_attack", "CRITICAL", None, None),
-    ("brute_force", "CRITICAL", "BRUTE_FORCE", 0.93),
-    ("xss_attack", "HIGH", "XSS_ATTACK", 0.90),
-    ("unauthorized_access", "HIGH", "UNAUTHORIZED_ACCESS", 0.87),
-)
-
 # Per severity: share of confidence that becomes failure probability, and
 # the base impact.
 FAILURE_FACTOR = {"CRITICAL": 0.85, "HIGH": 0.60, "MEDIUM": 0.35, "LOW": 0.10}
