@@ -208,49 +208,52 @@ ADAPTIVE_SCHEMA = T.StructType([
 ])
 
 
+def weak_signal_hit(latency: float, error_rate: float, latencies: Sequence[float], errors: Sequence[float],
+                    z_at: float, m: float) -> tuple[str, str, float] | None:
+    """The best weak signal (type, severity, confidence) of one window
+    against its endpoint's baselines, or None."""
+    hits = []
+    h = np.asarray(latencies[-1000:])
+    if len(h) >= 30 and h.std() > 0:
+        z = abs(latency - h.mean()) / h.std()
+        if z > z_at:
+            hits.append(("subtle_latency_deviation", "MEDIUM" if z > 3 else "LOW", min(0.95, 0.5 + z / 10)))
+    if len(h) >= 50:
+        p95, p99 = np.percentile(h, [95, 99])
+        if latency > p99:
+            hits.append(("extreme_outlier", "HIGH", 0.85))
+        elif latency > p95:
+            hits.append(("moderate_outlier", "MEDIUM", 0.70))
+        if h[-20:].mean() > 1.15 * h[-50:-30].mean():
+            hits.append(("gradual_degradation", "MEDIUM", 0.75))
+    eh = np.asarray(errors[-100:])
+    if len(eh) >= 20 and error_rate > eh.mean() * (1 + m):
+        pct = 100 * (error_rate - eh.mean()) / (eh.mean() + 0.001)
+        hits.append(("micro_error_spike", "MEDIUM" if pct > 25 else "LOW", min(0.80, 0.55 + pct / 200)))
+    return max(hits, key=lambda x: (SEVERITY_RANK[x[1]], x[2]), default=None)
+
+
 def _adaptive_fold(pdf: pd.DataFrame, z_at: float, m: float) -> pd.DataFrame:
-    """Weak-signal rules over one endpoint's windows in time order, where
-    only windows without a hit enter the baselines."""
-    pdf = pdf.sort_values("window_start", kind="stable")
-    lat_hist: list[float] = []
-    err_hist: list[float] = []
+    """Weak signals of one endpoint's windows in time order, where only
+    windows without a hit of either family enter the baselines."""
+    latencies: list[float] = []
+    errors: list[float] = []
     rows = []
-    for r in pdf.itertuples(index=False):
-        lat = 0.0 if pd.isna(r.avg_response_time) else float(r.avg_response_time)
-        er = float(r.error_rate)
-        hits = []
-        h = np.asarray(lat_hist[-1000:])
-        if len(h) >= 30 and h.std() > 0:
-            z = abs(lat - h.mean()) / h.std()
-            if z > z_at:
-                hits.append(("subtle_latency_deviation", "MEDIUM" if z > 3 else "LOW", min(0.95, 0.5 + z / 10)))
-        if len(h) >= 50:
-            p95, p99 = np.percentile(h, 95), np.percentile(h, 99)
-            if lat > p99:
-                hits.append(("extreme_outlier", "HIGH", 0.85))
-            elif lat > p95:
-                hits.append(("moderate_outlier", "MEDIUM", 0.70))
-            if h[-20:].mean() > 1.15 * h[-50:-30].mean():
-                hits.append(("gradual_degradation", "MEDIUM", 0.75))
-        eh = np.asarray(err_hist[-100:])
-        if len(eh) >= 20:
-            b = eh.mean()
-            if er > b * (1 + m):
-                pct = 100 * (er - b) / (b + 0.001)
-                hits.append(("micro_error_spike", "MEDIUM" if pct > 25 else "LOW", min(0.80, 0.55 + pct / 200)))
-        if hits:
-            t, s, c = max(hits, key=lambda x: (SEVERITY_RANK[x[1]], x[2]))
-            rows.append((r.endpoint, r.window_start, t, s, c))
-        else:
-            if not pd.isna(r.avg_response_time) and r.avg_response_time != 0:
-                lat_hist.append(float(r.avg_response_time))
-            err_hist.append(er)
+    for r in pdf.sort_values("window_start", kind="stable").itertuples(index=False):
+        latency = 0.0 if pd.isna(r.avg_response_time) else float(r.avg_response_time)
+        hit = weak_signal_hit(latency, float(r.error_rate), latencies, errors, z_at, m)
+        if hit:
+            rows.append((r.endpoint, r.window_start, *hit))
+        elif not r.evades:
+            if latency != 0:
+                latencies.append(latency)
+            errors.append(float(r.error_rate))
     return pd.DataFrame(rows, columns=[f.name for f in ADAPTIVE_SCHEMA.fields])
 
 
 def adaptive_detection(series: DataFrame, evasion: DataFrame, sensitivity: str = "high") -> DataFrame:
-    """Weak-signal detection with feedback (only unflagged windows enter
-    the baselines), combined with evasion hits.
+    """Weak-signal detection with feedback (only windows that neither family
+    flags enter the baselines), combined with evasion hits.
 
     Whether a window enters the baseline depends on the results for earlier
     windows, so no frame expresses it: each endpoint's window series is
@@ -259,10 +262,12 @@ def adaptive_detection(series: DataFrame, evasion: DataFrame, sensitivity: str =
     a tie going to the weak-signal hit.
     """
     cfg = SENSITIVITY[sensitivity]
-    weak = series.select("endpoint", "window_start", "avg_response_time", "error_rate").groupBy("endpoint").applyInPandas(
-        lambda pdf: _adaptive_fold(pdf, cfg["z"], cfg["m"]), ADAPTIVE_SCHEMA)
-    ev = evasion.select("endpoint", "window_start", best_hit(F.col("hits"), EVASION_RULES).alias("_e"))
-    both = weak.join(ev, ["endpoint", "window_start"], "full_outer")
+    keys = ["endpoint", "window_start"]
+    ev = evasion.select(*keys, best_hit(F.col("hits"), EVASION_RULES).alias("_e"))
+    flagged = (series.select(*keys, "avg_response_time", "error_rate")
+               .join(ev.select(*keys, F.lit(True).alias("evades")), keys, "left").fillna(False, ["evades"]))
+    weak = flagged.groupBy("endpoint").applyInPandas(lambda pdf: _adaptive_fold(pdf, cfg["z"], cfg["m"]), ADAPTIVE_SCHEMA)
+    both = weak.join(ev, keys, "full_outer")
     take_weak = F.col("_e").isNull() | (F.col("weak_confidence").isNotNull()
                                         & (F.col("weak_confidence") >= F.col("_e.confidence")))
     return both.select(
