@@ -132,6 +132,26 @@ def corpus_text(columns: Sequence[str] = CORPUS_TEXT_COLUMNS) -> Column:
     return F.concat_ws(" ", *[F.col(c) for c in columns])
 
 
+def logged_corpus_text() -> Column:
+    """A logged request in the form of ``corpus_text``: method, request line,
+    body and the header values in the corpus columns' order, so that models
+    fitted on the corpus see the same kind of text."""
+    headers = F.coalesce(F.col("headers"), F.array().cast("array<struct<name:string,value:string>>"))
+
+    def header(name: str) -> Column:
+        return F.try_element_at(F.filter(headers, lambda h: F.lower(h["name"]) == name), F.lit(1))["value"]
+
+    host = header("host")
+    query = F.when(F.length("query_params") > 0, F.concat(F.lit("?"), F.regexp_replace("query_params", r"^\?", "")))
+    url = F.concat(F.lit("http://"), F.coalesce(host, F.lit("")), F.coalesce(F.trim("endpoint"), F.lit("")),
+                   F.coalesce(query, F.lit("")), F.lit(" HTTP/1.1"))
+    length = F.when(F.col("body").isNotNull(), F.concat(F.lit("Content-Length: "), F.octet_length("body").cast("string")))
+    values = {"method": F.upper("method"), "url": url, "content": body_text("body"),
+              "user_agent": F.coalesce("user_agent", header("user-agent")), "host": host,
+              "language": header("accept-language"), "lenght": length}
+    return F.concat_ws(" ", *[values[c] if c in values else header(c.replace("_", "-")) for c in CORPUS_TEXT_COLUMNS])
+
+
 def is_monitored(endpoint="endpoint", endpoints: Sequence[str] = MONITORED_ENDPOINTS) -> Column:
     return F.coalesce(col(endpoint).isin(*endpoints), F.lit(False))
 

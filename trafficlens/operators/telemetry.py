@@ -137,10 +137,12 @@ def _long_form(df: DataFrame, features: Sequence[str]) -> DataFrame:
 def feature_profile(df: DataFrame, features: Sequence[str] = FEATURES + ("label",)) -> DataFrame:
     """count, mean, sample deviation, min, quartiles and max per feature,
     in one pass over the table turned into (feature, value) rows; quartiles
-    from ranked values (``exact_quantiles``)."""
-    long = _long_form(df, features).filter(F.col("value").isNotNull())
-    agg = long.groupBy("_fi", "feature").agg(
-        F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
+    from ranked values (``exact_quantiles``).  A feature without values has
+    count 0 and NULLs."""
+    every = _long_form(df, features)
+    long = every.filter(F.col("value").isNotNull())
+    agg = every.groupBy("_fi", "feature").agg(
+        F.count("value").alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"), F.max("value").alias("max"))
     qs = exact_quantiles(long, "value", [0.25, 0.5, 0.75], ["feature"])
     wide = qs.groupBy("feature").pivot("q_index", [0, 1, 2]).agg(F.first("q"))
@@ -200,11 +202,14 @@ def stress_features(df: DataFrame, key: str, features: Sequence[str] = FEATURES,
     base = df.crossJoin(F.broadcast(bounds)).crossJoin(F.broadcast(span))
     base = base.withColumn("scenario", F.explode(F.array(*[F.lit(s) for s in STRESS_SCENARIOS])))
     t = F.try_divide(F.unix_micros("ts") - F.unix_micros("_t0"), F.unix_micros("_t1") - F.unix_micros("_t0"))
+    # the features with the two or three smallest hashes of the row change in 'subtle'
     n_subtle = 2 + (_unit(seed + 1, F.col(key)) * 2).cast("int")
+    draws = F.array_sort(F.array(*[F.struct(_unit(seed + 2, F.col(key), F.lit(f)).alias("u"), F.lit(f).alias("f"))
+                                   for f in features]))
+    base = base.withColumn("_subtle", F.transform(F.slice(draws, 1, n_subtle), lambda d: d["f"]))
     for f in features:
         u = _unit(seed, F.col(key), F.lit(f))
-        pick = _unit(seed + 2, F.col(key), F.lit(f))
-        subtle_on = pick < (n_subtle / float(len(features)))
+        subtle_on = F.array_contains("_subtle", f)
         up = _unit(seed + 3, F.col(key), F.lit(f)) < 0.5
         subtle_factor = F.when(up, 1.15 + 0.15 * u).otherwise(1.0 / (1.15 + 0.15 * u))
         u2 = _unit(seed + 4, F.col(key), F.lit(f))
@@ -217,5 +222,5 @@ def stress_features(df: DataFrame, key: str, features: Sequence[str] = FEATURES,
         val = F.col(f).cast("double") * factor
         base = base.withColumn(f, F.least(F.col(f"{f}__hi").cast("double"),
                                           F.greatest(F.col(f"{f}__lo").cast("double"), val)))
-    drop = [f"{f}__lo" for f in features] + [f"{f}__hi" for f in features] + ["_t0", "_t1"]
+    drop = [f"{f}__lo" for f in features] + [f"{f}__hi" for f in features] + ["_t0", "_t1", "_subtle"]
     return base.drop(*drop)

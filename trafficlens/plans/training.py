@@ -37,6 +37,11 @@ CORPUS_FEATURES = ["request_rate", "unique_endpoint_count", "method_ratio", "avg
 CLIENT_FEATURES = ["request_rate", "unique_endpoint_count", "method_ratio", "avg_payload_size", "error_rate",
                    "repeated_parameter_ratio", "user_agent_entropy", "avg_response_time", "max_response_time"]
 
+# Sizes of the fitted models.
+FOREST_TREES, FOREST_DEPTH = 200, 15
+BOOSTING_ROUNDS = 200
+AUTOENCODER_ROUNDS = 10  # of two passes over the data each
+
 
 def _model_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_dir(spark), "models", f"{name}-{uuid.uuid4().hex}")
@@ -59,7 +64,7 @@ def train_window_models(spark: SparkSession, base: str, out: str | None = None,
     k, costs = md.elbow_k(windows, WINDOW_FEATURES, max_k=10, seed=seed)
     clusters, bot = md.fit_usage_clusters(windows, WINDOW_FEATURES, k=k, seed=seed)
     labelled = md.balanced_weights(windows, "failure")
-    forest = md.forest_pipeline(WINDOW_FEATURES, "failure", trees=50, depth=10, seed=seed).fit(labelled)
+    forest = md.forest_pipeline(WINDOW_FEATURES, "failure", trees=FOREST_TREES, depth=FOREST_DEPTH, seed=seed).fit(labelled)
     md.save_with_metadata(clusters, os.path.join(path, "usage_clusters"), {"k": k, "costs": costs, "bot_cluster": bot,
                                                                            "features": WINDOW_FEATURES})
     md.save_with_metadata(forest, os.path.join(path, "failure_forest"), {"features": WINDOW_FEATURES,
@@ -88,7 +93,12 @@ def misuse_classifier(spark: SparkSession, base: str, seed: int = 42) -> DataFra
                          F.col("prediction").cast("int").alias("predicted"))
 
 
-def next_failure_model(spark: SparkSession, base: str, test_share: float = 0.2, seed: int = 42) -> DataFrame:
+def _fit_next_failure(labelled: DataFrame):
+    train = md.balanced_weights(labelled, "next_failure")
+    return md.logistic_pipeline(WINDOW_FEATURES, "next_failure", reg=1.0 / max(train.count(), 1)).fit(train)
+
+
+def next_failure_model(spark: SparkSession, base: str, test_share: float = 0.2) -> DataFrame:
     """Logistic regression predicting the next window's failure from the
     current window's features; the latest windows are held out."""
     windows = _live_minute_windows(spark, base).select("window_start", *WINDOW_FEATURES)
@@ -96,8 +106,7 @@ def next_failure_model(spark: SparkSession, base: str, test_share: float = 0.2,
     cut = labelled.agg(F.percentile(F.unix_micros("window_start"), 1 - test_share).alias("_cut"))
     labelled = labelled.crossJoin(F.broadcast(cut)).withColumn(
         "split", F.when(F.unix_micros("window_start") <= F.col("_cut"), "train").otherwise("test")).drop("_cut").cache()
-    train = md.balanced_weights(labelled.filter(F.col("split") == "train"), "next_failure")
-    model = md.logistic_pipeline(WINDOW_FEATURES, "next_failure", reg=1.0 / max(train.count(), 1)).fit(train)
+    model = _fit_next_failure(labelled.filter(F.col("split") == "train"))
     scored = md.positive_probability(model.transform(labelled), "next_failure_probability")
     return scored.select("window_start", "split", "failure", "next_failure", "next_failure_probability",
                          F.col("prediction").cast("int").alias("predicted"))
@@ -115,8 +124,8 @@ def voting_ensemble(spark: SparkSession, base: str, seed: int = 42) -> DataFrame
     and their majority vote."""
     windows = md.balanced_weights(_attack_labelled_windows(spark, base), "is_attack").cache()
     members = {
-        "forest_gini": md.forest_pipeline(WINDOW_FEATURES, "is_attack", trees=30, depth=8, seed=seed, impurity="gini"),
-        "forest_entropy": md.forest_pipeline(WINDOW_FEATURES, "is_attack", trees=30, depth=8, seed=seed,
+        "forest_gini": md.forest_pipeline(WINDOW_FEATURES, "is_attack", trees=FOREST_TREES, depth=FOREST_DEPTH, seed=seed, impurity="gini"),
+        "forest_entropy": md.forest_pipeline(WINDOW_FEATURES, "is_attack", trees=FOREST_TREES, depth=FOREST_DEPTH, seed=seed,
                                              impurity="entropy"),
         "boosted": md.gbt_pipeline(WINDOW_FEATURES, "is_attack", rounds=20, depth=4, seed=seed),
     }
@@ -142,7 +151,7 @@ def _failure_forest_and_trees(spark: SparkSession, windows: DataFrame, label: st
     return model, arrays
 
 
-def global_importance(spark: SparkSession, base: str, background_rows: int = 50, seed: int = 42) -> DataFrame:
+def global_importance(spark: SparkSession, base: str, background_rows: int = 100, seed: int = 42) -> DataFrame:
     """Mean absolute Shapley value per model and feature over all live
     windows, for the failure forest and the attack forest."""
     windows = _attack_labelled_windows(spark, base).withColumn("failure", feat.failure_label()).cache()
@@ -174,7 +183,7 @@ def train_robust_detectors(spark: SparkSession, base: str, folds: int = 5, seed:
     for k in range(folds):
         fit_on = md.balanced_weights(train.filter(F.col("fold") != k), "is_anomalous")
         held = train.filter(F.col("fold") == k)
-        forest = md.forest_pipeline(CORPUS_FEATURES, "is_anomalous", trees=30, depth=8, seed=seed, scale=True).fit(fit_on)
+        forest = md.forest_pipeline(CORPUS_FEATURES, "is_anomalous", trees=FOREST_TREES, depth=FOREST_DEPTH, seed=seed, scale=True).fit(fit_on)
         pred = md.positive_probability(forest.transform(held), "score").withColumn(
             "predicted", F.col("prediction").cast("int")).withColumn("label", F.col("is_anomalous"))
         iso = md.fit_isolation_forest(fit_on, CORPUS_FEATURES, n_trees=50, seed=seed, key="window_index",
@@ -189,7 +198,7 @@ def train_robust_detectors(spark: SparkSession, base: str, folds: int = 5, seed:
     per_fold = rows[0]
     for r in rows[1:]:
         per_fold = per_fold.unionByName(r)
-    final = md.forest_pipeline(CORPUS_FEATURES, "is_anomalous", trees=30, depth=8, seed=seed, scale=True).fit(
+    final = md.forest_pipeline(CORPUS_FEATURES, "is_anomalous", trees=FOREST_TREES, depth=FOREST_DEPTH, seed=seed, scale=True).fit(
         md.balanced_weights(split.filter(F.col("split") == "train"), "is_anomalous"))
     md.save_with_metadata(final, os.path.join(path, "forest"), {"features": CORPUS_FEATURES, "folds": folds,
                                                                 "scaler": "fitted on training folds only"})
@@ -213,39 +222,52 @@ def telemetry_failure_detection(spark: SparkSession, base: str, seed: int = 42)
     labelled = md.fill_features(labelled.withColumn("row_key", F.concat_ws("|", "service", F.col("ts").cast("string"))),
                                 list(tm.FEATURES)).cache()
     feats = list(tm.FEATURES)
-    forest = md.forest_pipeline(feats, "incident_label", trees=50, depth=10, seed=seed).fit(
+    forest = md.forest_pipeline(feats, "incident_label", trees=FOREST_TREES, depth=FOREST_DEPTH, seed=seed).fit(
         md.balanced_weights(labelled, "incident_label"))
     share = float(labelled.agg(F.avg("incident_label")).first()[0] or 0.03)
     iso = md.fit_isolation_forest(labelled.filter(F.col("incident_label") == 0), feats, n_trees=100,
                                   contamination=min(max(share, 0.01), 0.1), seed=seed, key="row_key")
     scored = md.positive_probability(forest.transform(labelled), "forest_probability").drop(
         "features", "rawPrediction", "probability", "prediction")
-    scored = sc.telemetry_verdict(iso.transform(scored), "forest_probability", "iso_decision")
+    scored = sc.telemetry_verdict(iso.transform(scored), "forest_probability", "iso_score", "iso_outlier")
     return scored.select("service", "ts", "incident_label", "anomaly_type", "forest_probability", "iso_decision",
                          "isolation_score", "forest_flag", "isolation_flag", "is_anomaly", "confidence", "alert")
 
 
+def _window_failure_probability(spark: SparkSession, base: str) -> DataFrame:
+    """Probability that the window after each (mode, minute) fails, by the
+    model fitted on live windows."""
+    windows = _live_minute_windows(spark, base).select("window_start", *WINDOW_FEATURES)
+    model = _fit_next_failure(md.fill_features(feat.next_window_labels(windows), WINDOW_FEATURES).cache())
+    every = feat.window_profile(tables.requests(spark, base).withColumn("window_start", tumble_start("ts", 60)),
+                                ["mode", "window_start"])
+    scored = model.transform(md.fill_features(every.select("mode", "window_start", *WINDOW_FEATURES), WINDOW_FEATURES))
+    return md.positive_probability(scored, "failure_probability").select("mode", "window_start", "failure_probability")
+
+
 def hybrid_risk(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
-    """Per request from the tenth on: last-ten behaviour rules, an isolation
-    forest fitted on those features, the misuse model fitted on the corpus
-    windows (same behaviour profile), and failure probability as the
-    window's running share of errors; combined into the hybrid score."""
-    feats_df = md.fill_features(bh.last_n_features(tables.requests(spark, base)), CLIENT_FEATURES)
-    ruled = behaviour_rules(feats_df).withColumnRenamed("score", "rule_score")
-    iso = md.fit_isolation_forest(ruled, CLIENT_FEATURES, n_trees=100, seed=seed, key="id")
-    scored = iso.transform(ruled)
-    corpus = md.fill_features(corpus_windows_frame(spark, base), CORPUS_FEATURES).cache()
-    misuse = md.logistic_pipeline(CORPUS_FEATURES, "is_anomalous").fit(md.balanced_weights(corpus, "is_anomalous"))
+    """Per request from the tenth on, over its last-ten features: behaviour
+    rules, an isolation forest, and a misuse model fitted on the same features
+    of requests with and without an attack tag; with the probability that the
+    window after the request's fails.  Combined into the hybrid score."""
+    requests = tables.requests(spark, base)
+    known = requests.select("id", "mode", tumble_start("ts", 60).alias("window_start"),
+                            F.col("malicious_pattern").isNotNull().cast("int").alias("tagged"))
+    rows = md.fill_features(bh.last_n_features(requests), CLIENT_FEATURES).join(known, "id").cache()
+    ruled = behaviour_rules(rows).withColumnRenamed("score", "rule_score")
+    scored = md.fit_isolation_forest(rows, CLIENT_FEATURES, n_trees=100, seed=seed, key="id").transform(ruled)
+    misuse = md.logistic_pipeline(CLIENT_FEATURES, "tagged", reg=1.0 / max(rows.count(), 1)).fit(
+        md.balanced_weights(rows, "tagged"))
     scored = md.positive_probability(misuse.transform(scored), "misuse_probability").drop(
         "raw_features", "features", "rawPrediction", "probability", "prediction")
-    scored = scored.withColumn("failure_probability", F.col("error_rate"))
+    scored = scored.join(_window_failure_probability(spark, base), ["mode", "window_start"], "left")
     out = sc.hybrid_risk(scored, rule="rule_score", isolation="iso_score", misuse="misuse_probability",
                          failure="failure_probability", isolation_flag="iso_outlier")
     return out.select("id", "rule_score", "alerts", "iso_score", "misuse_probability", "failure_probability",
                       "hybrid_score", "is_anomaly", "priority", "methods")
 
 
-def request_threat_scoring(spark: SparkSession, base: str, seed: int = 42, background_rows: int = 50) -> DataFrame:
+def request_threat_scoring(spark: SparkSession, base: str, seed: int = 42, background_rows: int = 100) -> DataFrame:
     """Per request: client-window features, a forest flag (trained on
     requests carrying a source attack tag), the ensemble threat with its
     level, Shapley explanations of flagged rows, and the client risk fed by
@@ -276,7 +298,7 @@ def request_threat_scoring(spark: SparkSession, base: str, seed: int = 42, backg
                     "level", "top_features", "client_risk", "client_flagged"))
 
 
-def _text_models(spark: SparkSession, base: str, vocab: int, seed: int, rounds: int):
+def _text_models(spark: SparkSession, base: str, vocab: int, seed: int, rounds: int, boosting: int):
     from pyspark.ml.functions import vector_to_array
 
     from trafficlens.functions.http import corpus_text
@@ -285,9 +307,9 @@ def _text_models(spark: SparkSession, base: str, vocab: int, seed: int, rounds:
         "seq", "method", corpus_text().alias("text"), corpus_label().alias("label"))
     split = md.stratified_split(corpus, "label", "seq", 0.2, seed).cache()
     train = split.filter(F.col("split") == "train")
-    tfidf = md.tfidf_pipeline("text", vocab=vocab).fit(train)
+    tfidf = md.fit_tfidf(train, "text", vocab=vocab)
     vec_train = tfidf.transform(train)
-    gbt = GBT(labelCol="label", featuresCol="tfidf", maxIter=20, maxDepth=5, stepSize=0.1, seed=seed).fit(vec_train)
+    gbt = GBT(labelCol="label", featuresCol="tfidf", maxIter=boosting, maxDepth=6, stepSize=0.1, seed=seed).fit(vec_train)
     normal = vec_train.filter(F.col("label") == 0).select(vector_to_array("tfidf").alias("x"))
     ae = md.fit_autoencoder(normal, "x", rounds=rounds, seed=seed)
     errors = ae.transform(normal)
@@ -307,23 +329,24 @@ def _score_text(rows: DataFrame, tfidf, gbt, ae, threshold: float) -> DataFrame:
 
 
 def train_request_text_models(spark: SparkSession, base: str, vocab: int = 3000, seed: int = 42,
-                              rounds: int = 3) -> DataFrame:
+                              rounds: int = AUTOENCODER_ROUNDS, boosting: int = BOOSTING_ROUNDS) -> DataFrame:
     """TF-IDF features fitted on the training split of the labelled corpus,
     a boosted request classifier, and an autoencoder fitted on normal
     training requests with its threshold (95th percentile of their
     reconstruction errors); every corpus row scored."""
-    split, tfidf, gbt, ae, threshold = _text_models(spark, base, vocab, seed, rounds)
+    split, tfidf, gbt, ae, threshold = _text_models(spark, base, vocab, seed, rounds, boosting)
     scored = _score_text(split, tfidf, gbt, ae, threshold)
     return scored.select("seq", "split", "label", "text_probability", "reconstruction_error", "threshold",
                          "ae_probability", "ae_flag")
 
 
-def request_risk(spark: SparkSession, base: str, vocab: int = 3000, seed: int = 42, rounds: int = 3) -> DataFrame:
+def request_risk(spark: SparkSession, base: str, vocab: int = 3000, seed: int = 42,
+                 rounds: int = AUTOENCODER_ROUNDS, boosting: int = BOOSTING_ROUNDS) -> DataFrame:
     """Risk of each logged request from the corpus-trained text classifier
-    and autoencoder, applied to the request's model input text."""
-    from trafficlens.functions.http import request_text
-    _, tfidf, gbt, ae, threshold = _text_models(spark, base, vocab, seed, rounds)
-    req = tables.requests(spark, base).select("id", "method", request_text().alias("text"))
+    and autoencoder, applied to the request written like a corpus row."""
+    from trafficlens.functions.http import logged_corpus_text
+    _, tfidf, gbt, ae, threshold = _text_models(spark, base, vocab, seed, rounds, boosting)
+    req = tables.requests(spark, base).select("id", "method", logged_corpus_text().alias("text"))
     scored = _score_text(req, tfidf, gbt, ae, threshold)
     out = sc.request_risk(scored, "text_probability", "reconstruction_error", "threshold")
     return out.select("id", "method", "text_probability", "reconstruction_error", "threshold", "risk", "is_anomaly",
