@@ -233,6 +233,20 @@ def weak_signal_hit(latency: float, error_rate: float, latencies: Sequence[float
     return max(hits, key=lambda x: (SEVERITY_RANK[x[1]], x[2]), default=None)
 
 
+def stored_window_evasion(latency: float, error_rate: float, payloads: Sequence[float], error_rates: Sequence[float],
+                          sensitivity: str) -> tuple[str, str, float] | None:
+    """The best evasion hit of a stored window, by the rules that its columns
+    can answer (it has neither request gaps nor agents).  ``payloads`` and
+    ``error_rates`` are the history, this window included."""
+    cfg = SENSITIVITY[sensitivity]
+    pay, recent = np.asarray(payloads[-100:]), np.asarray(error_rates[-50:])
+    near = lambda share: 0.85 < share < 0.98
+    fires = {"consistent_payload_attack": len(pay) >= 15 and pay.var() < 100,
+             "scanning_pattern": len(recent) >= 10 and (recent > 0.15).sum() >= 5,
+             "threshold_evasion": near(latency / (200.0 * cfg["L"])) and near(error_rate / cfg["e"])}
+    return max((r for r in EVASION_RULES if fires.get(r[0])), key=lambda r: (SEVERITY_RANK[r[1]], r[2]), default=None)
+
+
 def _adaptive_fold(pdf: pd.DataFrame, z_at: float, m: float) -> pd.DataFrame:
     """Weak signals of one endpoint's windows in time order, where only
     windows without a hit of either family enter the baselines."""

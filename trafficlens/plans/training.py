@@ -267,6 +267,21 @@ def hybrid_risk(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
                       "hybrid_score", "is_anomaly", "priority", "methods")
 
 
+def save_behaviour_forest(spark: SparkSession, base: str, out: str | None = None, trees: int = FOREST_TREES,
+                          depth: int = FOREST_DEPTH, seed: int = 42) -> str:
+    """Fit a forest on each client's last-ten features of the stored log, with
+    attack-tagged requests as the positive class, save it and return its path."""
+    path = out or _model_dir(spark, "behaviour-forest")
+    requests = tables.requests(spark, base, condition=F.col("ip_address").isNotNull())
+    tags = requests.select("id", F.col("malicious_pattern").isNotNull().cast("int").alias("tagged"))
+    rows = md.fill_features(bh.last_n_features(requests, partition_by=["ip_address"]), CLIENT_FEATURES).join(tags, "id")
+    forest = md.forest_pipeline(CLIENT_FEATURES, "tagged", trees=trees, depth=depth, seed=seed).fit(
+        md.balanced_weights(rows.cache(), "tagged"))
+    md.save_with_metadata(forest, path, {"features": CLIENT_FEATURES, "label": "request has an attack tag"})
+    rows.unpersist()
+    return path
+
+
 def request_threat_scoring(spark: SparkSession, base: str, seed: int = 42, background_rows: int = 100) -> DataFrame:
     """Per request: client-window features, a forest flag (trained on
     requests carrying a source attack tag), the ensemble threat with its
