@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trafficlens.functions.columns import MONITORED_ENDPOINTS, col
+from trafficlens.functions.columns import col
 
 # Endpoint prefixes that are documentation or health checks, not traffic.
 SKIPPED_PREFIXES = ("/health", "/docs", "/redoc", "/openapi.json")
@@ -152,10 +152,6 @@ def logged_corpus_text() -> Column:
     return F.concat_ws(" ", *[values[c] if c in values else header(c.replace("_", "-")) for c in CORPUS_TEXT_COLUMNS])
 
 
-def is_monitored(endpoint="endpoint", endpoints: Sequence[str] = MONITORED_ENDPOINTS) -> Column:
-    return F.coalesce(col(endpoint).isin(*endpoints), F.lit(False))
-
-
 def is_not_skipped(endpoint="endpoint", prefixes: Sequence[str] = SKIPPED_PREFIXES) -> Column:
     e = col(endpoint)
     skipped = F.lit(False)
