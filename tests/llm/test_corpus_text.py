@@ -270,3 +270,32 @@ def test_licences_and_inheritance(spark):
     got = {r["doc_id"]: (r["license"], r["from_directory"]) for r in license_scan.scan_licenses(files).collect()}
     assert got == {1: ("MIT", None), 2: ("Apache-2.0", None), 3: ("GPL-3.0", "p/a"), 4: ("GPL-3.0", None), 5: (None, None),
                    6: ("MIT", None), 7: (None, None), 8: ("GPL-3.0", "p/a"), 9: (None, None)}
+
+
+def test_licence_texts_headers_and_wrapped_notices():
+    matcher = license_scan.NoticeMatcher(1000, {"the": 900, "of": 800, "to": 800, "a": 800, "mit": 200})
+    prose = " ".join(sentence(5, 200))
+    gnu = ("# This program is free software; you can redistribute it and/or modify\n# it under the terms of the GNU {}General "
+           "Public License as published by\n# the Free Software Foundation; either version {} of the License, or\n# (at your "
+           "option) any later version.")
+    bsd = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the "
+           "following conditions are met:\n")
+    texts = {
+        "MIT": ["Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software",
+                f"{prose} Released under the\n * MIT License. {prose}", "The MIT License (MIT)", "License: MIT"],
+        "BSD-2-Clause": [bsd],
+        "BSD-3-Clause": [f"{bsd}Neither the name of Some Company nor the names of its\ncontributors may be used to endorse or "
+                         "promote products derived from\nthis software without specific prior written permission."],
+        "GPL-2.0": [gnu.format("", 2), "GNU GENERAL PUBLIC LICENSE\n   Version 2, June 1991", "under the GPLv2"],
+        "GPL-3.0": [gnu.format("", 3), f"{prose} licensed under the GNU General Public\nLicense, version 3. {prose}"],
+        "LGPL-2.1": [gnu.format("Lesser ", 2.1)], "AGPL-3.0": [gnu.format("Affero ", 3)],
+        "GPL": ["it under the terms of the GNU General Public License as published by"],
+        "ISC": ["Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby "
+                "granted, provided that"],
+        "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", "https://creativecommons.org/licenses/by-sa/4.0/"],
+        "Zlib": ["// SPDX-License-Identifier: Zlib"], "MIT OR Apache-2.0": ["/* SPDX-License-Identifier: (MIT OR Apache-2.0) */"],
+        None: [prose, "", "we compared the MIT License with others", "Released under the Other License", "er kam mit dem Zug"],
+    }
+    for name, group in texts.items():
+        for text in group:
+            assert (matcher.best(text) or (None,))[0] == name, text

@@ -1,11 +1,13 @@
 """Licences of files, from their own notices or from a directory above them.
 
-Every line of a file is compared with short licence notices by the cosine of
-sparse TF-IDF vectors.  The weights come from all files of the collection.
-Only lines with one of a notice's telling words can reach the threshold, so
-only those are scored.  A licence file speaks for its directory: files without
-a notice of their own take the licence of the nearest directory above them
-that has one, found by joins on paths.
+The words of a file, over line ends, are compared with notices, usual headers
+and telling passages of licence texts by the cosine of sparse TF-IDF vectors:
+each notice with every window of its own length.  The weights come from all
+files of the collection.  A window must hold the words that tell a notice from
+those of other licences, so only places around the rarest of them are scored.
+A licence file speaks for its directory: files without a notice of their own
+take the licence of the nearest directory above them that has one, found by
+joins on paths.
 """
 
 from __future__ import annotations
@@ -22,29 +24,85 @@ from trafficlens.llm.tables import map_columns, materialize
 
 THRESHOLD = 0.7
 
-#: How files state their licence: notices, titles of licence texts, SPDX tags.
+
+def _gnu_notices() -> Iterator[tuple[str, tuple]]:
+    for short, kind, versions in (("GPL", "*General", ("1", "2", "3")), ("LGPL", "*Library *General", ("2",)),
+                                  ("LGPL", "*Lesser *General", ("2.1", "3")), ("AGPL", "*Affero *General", ("3",))):
+        name = f"*GNU {kind} *Public *License"
+        published = f"under the terms of the {name} as published by"
+        for version in versions:
+            yield f"{short}-{version}" + ".0" * ("." not in version), (
+                f"{name} *Version *{version}", f"*version *{version} of the {name}",
+                f"{published} the Free Software Foundation either *version *{version} of the License",
+                f"*under the *{short}v{version}", f"*under the *{short}-{version}", f"*under the *{short} *{version}",
+                f"*under the GNU *{short} version *{version}")
+        yield short, (published,)
+
+
+def _creative_commons_notices() -> Iterator[tuple[str, tuple]]:
+    for short, name in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+                        ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                        ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")):
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+            yield f"CC-{short}-{version}", (
+                f"*CC *{short} *{version}", f"*CC-{short} *{version}", f"*under *CC-{short}-{version}",
+                f"*Creative *Commons *{name} *{version}", f"*creativecommons.org *licenses *{short} *{version}")
+
+
+#: How files state their licence: notices, headers and passages of licence
+#: texts.  Words after a star must stand in the window.  GPL, LGPL and AGPL
+#: without a number are headers that name no version.
 NOTICES = {
-    "Apache-2.0": ("Licensed under the Apache License, Version 2.0", "Apache License Version 2.0, January 2004",
-                   "SPDX-License-Identifier: Apache-2.0"),
-    "BSD-3-Clause": ("Use of this source code is governed by a BSD-style license", "BSD 3-Clause License",
-                     "SPDX-License-Identifier: BSD-3-Clause"),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0", "Creative Commons Attribution 4.0 International",
-                  "SPDX-License-Identifier: CC-BY-4.0"),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International",
-                     "SPDX-License-Identifier: CC-BY-NC-4.0"),
-    "GPL-3.0": ("This work is licensed under the GNU General Public License, version 3",
-                "GNU General Public License Version 3, 29 June 2007", "SPDX-License-Identifier: GPL-3.0-or-later"),
-    "MIT": ("Released under the MIT License", "The MIT License", "SPDX-License-Identifier: MIT"),
-    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-                "Mozilla Public License Version 2.0", "SPDX-License-Identifier: MPL-2.0"),
-}
-
-_TERM = re.compile(r"[a-z0-9]+(?:[.-][a-z0-9]+)*")
+    "Apache-2.0": ("*Apache *License *Version *2.0", "*Apache *License *2.0", "*under the *Apache-2.0 license",
+                   "a perpetual worldwide non-exclusive no-charge royalty-free irrevocable copyright license to reproduce "
+                   "prepare *Derivative *Works of publicly display publicly perform sublicense and distribute the Work"),
+    "BSD-2-Clause": ("*BSD *2-Clause License", "*Simplified *BSD *License", "*under the *BSD-2-Clause license",
+                     "*Redistribution and use in source and *binary *forms"),
+    "BSD-3-Clause": ("Use of this source code is governed by a *BSD-style license", "*BSD *3-Clause License",
+                     "*New *BSD *License", "*under the *BSD-3-Clause license",
+                     "nor the names of its contributors may be used to *endorse or *promote products derived from this "
+                     "software without specific *prior written permission"),
+    "BSD-4-Clause": ("All *advertising materials mentioning features or use of this software must display the following "
+                     "*acknowledgement",),
+    "BSL-1.0": ("*Boost *Software *License Version *1.0",
+                "*free of *charge to any person or *organization obtaining a copy of the software and accompanying documentation"),
+    "CC0-1.0": ("*CC0 *1.0", "*creativecommons.org *publicdomain *zero *1.0"),
+    "EPL-1.0": ("*Eclipse *Public *License version *1.0", "*Eclipse *Public *License *1.0"),
+    "EPL-2.0": ("*Eclipse *Public *License version *2.0", "*Eclipse *Public *License *2.0"),
+    "ISC": ("*under the *ISC *License", "*Permission to use copy modify and/or distribute this software for any *purpose "
+            "with or without *fee is hereby *granted"),
+    "MIT": ("*under the *MIT *License", "*under *MIT *License", "*licensed *under *MIT", "*opensource.org *licenses *MIT",
+            "*Permission is hereby *granted *free of *charge"),
+    "MPL-1.1": ("*Mozilla *Public *License Version *1.1",),
+    "MPL-2.0": ("*Mozilla *Public *License Version *2.0", "*Mozilla *Public *License *2.0"),
+    "Unlicense": ("This is free and *unencumbered software released into the *public *domain",),
+    "Zlib": ("*under the *zlib *License", "In no event will the *authors be *held *liable for any damages arising from the use "
+             "of this software",),
+} | dict(_creative_commons_notices())
+for _name, _texts in _gnu_notices():
+    NOTICES[_name] = NOTICES.get(_name, ()) + _texts
+
+#: Licences whose own text holds passages of others.
+_HOLDS = {"BSD-3-Clause": ("BSD-2-Clause",), "BSD-4-Clause": ("BSD-2-Clause", "BSD-3-Clause"), "BSL-1.0": ("MIT",),
+          "GPL-1.0": ("GPL",), "GPL-2.0": ("GPL",), "GPL-3.0": ("GPL",), "AGPL-3.0": ("AGPL", "GPL"),
+          "LGPL-2.0": ("LGPL", "GPL"), "LGPL-2.1": ("LGPL", "GPL"), "LGPL-3.0": ("LGPL", "GPL"),
+          "AGPL": ("GPL",), "LGPL": ("GPL",)}
+
+# a version's v is no part of its number
+_TERM = re.compile(r"(?:(?<![a-z0-9])v(?=[0-9]))?([a-z0-9]+(?:[.-][a-z0-9]+)*)")
+_TAG = re.compile(r"SPDX-License-Identifier:[ \t]*([()\w.+-]+(?:[ \t]+(?:AND|OR|WITH)[ \t]+[()\w.+-]+)*)", re.ASCII)
+#: Names too short to be told from prose unless they have a line to themselves.
+_TITLE = re.compile(r"^[^a-z0-9\n]*+(?:the )?(?:(mit|isc) license|license[^a-z0-9\n]++(mit|isc))\b"
+                    r"[^a-z0-9\n]*+(?:(?:mit|isc)\b[^a-z0-9\n]*+)?$", re.MULTILINE)
 _LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)[^/]*$"
 
 
-def terms(line: str) -> Counter:
-    return Counter(_TERM.findall(line.lower()))
+def _plain(text: str) -> str:
+    return text.lower().replace("licence", "license")
+
+
+def terms(text: str) -> list[str]:
+    return _TERM.findall(_plain(text))
 
 
 class NoticeMatcher:
@@ -57,42 +115,59 @@ class NoticeMatcher:
         self.unknown = math.log(1 + files) + 1
         self.weight = {t: math.log((1 + files) / (1 + frequency.get(t, 0))) + 1
                        for texts in notices.values() for text in texts for t in terms(text)}
-        self.notices, telling = [], set()
+        #: by the rarest of the words that a notice needs: licence, those words, number of words, vector
+        self.notices: dict[str, list[tuple]] = {}
         for name, texts in sorted(notices.items()):
             for text in texts:
-                vector = {t: n * self.weight[t] for t, n in terms(text).items()}
+                words = terms(text)
+                vector = {t: n * self.weight[t] for t, n in Counter(words).items()}
                 length = math.hypot(*vector.values())
-                vector = {t: w / length for t, w in vector.items()}
-                self.notices.append((name, vector))
-                # without its heaviest terms the rest of a notice can't reach the threshold
-                rest = 1.0
-                for term, weight in sorted(vector.items(), key=lambda x: (-x[1], x[0])):
-                    if rest < threshold**2:
-                        break
-                    telling.add(term)
-                    rest -= weight**2
-        self.telling = re.compile("|".join(map(re.escape, sorted(telling, key=lambda t: (-len(t), t)))))
+                needed = {terms(w)[0] for w in text.split() if w.startswith("*")} or set(words)
+                rarest = min(needed, key=lambda t: (frequency.get(t, 0), t))
+                self.notices.setdefault(rarest, []).append(
+                    (name, needed, len(words), {t: w / length for t, w in vector.items()}))
 
     def best(self, text: str) -> tuple[str, float] | None:
-        """The nearest notice of any line over the threshold; ties go to the
-        first licence by name."""
-        lower, found, free = text.lower(), {}, 0
-        while sign := self.telling.search(lower, free):
-            begin = lower.rfind("\n", 0, sign.start()) + 1
-            free = lower.find("\n", sign.end())
-            free = len(lower) if free < 0 else free
-            line = lower[begin:free]
-            if line not in found:
-                found[line] = self._nearest(line)
-        return max((f for f in found.values() if f), key=lambda f: (f[1], [-ord(c) for c in f[0]]), default=None)
-
-    def _nearest(self, line: str) -> tuple[str, float] | None:
-        counts = terms(line)
-        length = math.hypot(*(n * self.weight.get(t, self.unknown) for t, n in counts.items()))
-        scores = [(sum(w * counts[t] * self.weight[t] for t, w in vector.items() if t in counts) / max(length, 1e-9), name)
-                  for name, vector in self.notices]
-        score, name = max(scores, key=lambda s: s[0])
-        return (name, round(score, 6)) if score >= self.threshold else None
+        """The licence that the first SPDX tag names, else that of the nearest
+        notice over the threshold; ties go to the first licence by name."""
+        if tag := _TAG.search(text):
+            named = re.sub(r"-only\b|-or-later\b|\+", "", tag[1]).rstrip(".")
+            return re.sub(r"^\(([^()]*)\)$|^([^()]*)\)+$", r"\1\2", named), 1.0
+        text = _plain(text)
+        words = _TERM.findall(text)
+        there, found = set(words), {}
+        if "license" in there and not there.isdisjoint(("mit", "isc")) and (title := _TITLE.search(text)):
+            found[(title[1] or title[2]).upper()] = 1.0
+        near = {t: [n for n in self.notices[t] if n[1] <= there] for t in self.notices.keys() & there}
+        if any(near.values()):
+            for at, word in enumerate(words):
+                for name, needed, length, vector in near.get(word, ()):
+                    if found.get(name, 0) < 1:
+                        found[name] = max(found.get(name, 0), self._nearest(words, at, needed, length, vector))
+        found = {name: score for name, score in found.items() if score >= self.threshold}
+        held = {name for outer in found for name in _HOLDS.get(outer, ())}
+        return min(((name, score) for name, score in found.items() if name not in held), key=lambda f: (-f[1], f[0]),
+                   default=None)
+
+    def _nearest(self, words: list[str], at: int, needed: set[str], length: int, vector: dict[str, float]) -> float:
+        """The best score of the windows of ``length`` words that hold place
+        ``at`` and all ``needed`` words; 0 if none does."""
+        first, counts, product, square, best = max(0, at - length + 1), Counter(), 0.0, 0.0, 0.0
+        for end in range(first, min(len(words), at + length)):
+            word = words[end]
+            weight = self.weight.get(word, self.unknown)
+            square += weight**2 * (2 * counts[word] + 1)
+            product += vector.get(word, 0.0) * weight
+            counts[word] += 1
+            if end - first >= length:
+                word = words[end - length]
+                weight = self.weight.get(word, self.unknown)
+                counts[word] -= 1
+                square -= weight**2 * (2 * counts[word] + 1)
+                product -= vector.get(word, 0.0) * weight
+            if end >= at and product > best * math.sqrt(square) and all(counts[t] for t in needed):
+                best = product / math.sqrt(square)
+        return round(min(best, 1.0), 6)
 
 
 def term_frequency(files: DataFrame, notices: dict[str, tuple] = NOTICES) -> tuple[int, dict[str, int]]:
@@ -104,7 +179,7 @@ def term_frequency(files: DataFrame, notices: dict[str, tuple] = NOTICES) -> tup
         for batch in batches:
             for text in batch["text"]:
                 total += 1
-                found.update(known.intersection(_TERM.findall((text or "").lower())))
+                found.update(known.intersection(terms(text or "")))
         yield {"term": ["", *found], "n": [total, *found.values()]}
 
     rows = map_columns(files.select("text"), count, "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
