@@ -28,6 +28,15 @@ def test_url_rules_and_mined_rules(spark):
     assert url_filter.filter_urls(pages, labels.filter("doc_id < 0")).filter("verdict = 'block'").count() == 2
 
 
+def test_rules_need_the_same_pages_in_large_tables(spark):
+    F = url_filter.F
+    hosts = spark.range(10_000).select(F.array(F.lit("host:com"), F.concat(F.lit("host:h"), F.col("id") % 400)).alias("tokens"),
+                                       (F.col("id") % 400 == 7).alias("unwanted"))
+    rare = spark.range(19).select(F.array(F.lit("host:rare")).alias("tokens"), F.lit(True).alias("unwanted"))
+    rules = {tuple(r["antecedent"]): r["confidence"] for r in url_filter.mine_rules(hosts.unionByName(rare)).collect()}
+    assert rules == {("host:h7",): 1.0, ("host:com", "host:h7"): 1.0}
+
+
 def test_neighbours_against_brute_force(spark):
     draw = np.random.default_rng(3)
     vectors = draw.normal(size=(700, 16))

@@ -2,9 +2,8 @@
 
 The host list decides where it has a matching entry.  Every other URL is
 judged by association rules: FP-growth finds combinations of URL tokens that
-are frequent among labelled pages, and the combinations that point to
-unwanted pages with enough confidence become blocking rules.  Rules are
-matched through an inverted index on the rarest token of each rule, so a URL
+stand in enough unwanted pages, and the combinations that few other labelled
+pages have become blocking rules.  Rules are counted and matched through an inverted index on the rarest token of each rule, so a URL
 only meets rules it shares that token with.
 """
 
@@ -23,9 +22,6 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: (verdict, host and path prefix); an entry covers the host and its subdomains
 HOST_LIST = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 
-_UNWANTED = "label:unwanted"
-
-
 def url_host(url: Column) -> Column:
     """Text between the first ``://`` and the next ``/``, ``?``, ``#`` or the
     end, A-Z in lower case; empty for null or a URL without ``://``."""
@@ -66,45 +62,48 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_sort(F.array_distinct(F.concat(parts(host, "host:"), parts(path, "path:"))))
 
 
-def mine_rules(labelled: DataFrame, min_support: float = 0.005, min_confidence: float = 0.5,
-               min_lift: float = 1.5, min_pages: int = 20) -> DataFrame:
+def mine_rules(labelled: DataFrame, min_confidence: float = 0.5, min_lift: float = 1.5, min_pages: int = 20) -> DataFrame:
     """Blocking rules from labelled token sets.
 
     ``labelled``: tokens array<string>, unwanted boolean (rows with a null in
     either are ignored).  Returns antecedent array<string>, confidence,
-    support; empty when nothing is labelled.  A rule stays if its tokens and
-    the unwanted label stand together in at least ``min_support`` of the rows
-    and in ``min_pages`` of them,
-    if at least ``min_confidence`` of the rows with its tokens are unwanted,
-    and if that share is ``min_lift`` times the share among all rows.
+    support; empty when nothing is labelled.  A rule stays if its tokens stand
+    in at least ``min_pages`` unwanted rows, however many rows there are, if
+    at least ``min_confidence`` of the rows with its tokens are unwanted, and
+    if that share is ``min_lift`` times the share among all rows.
     """
-    rows = labelled.filter(F.col("tokens").isNotNull() & F.col("unwanted").isNotNull()).select(
-        F.when(F.col("unwanted"), F.array_append("tokens", F.lit(_UNWANTED))).otherwise(F.col("tokens")).alias("items"))
-    rows = materialize(rows, "url-transactions")
-    total = rows.agg(F.count(F.lit(1)).alias("n"),
-                     F.coalesce(F.sum(F.array_contains("items", _UNWANTED).cast("long")), F.lit(0)).alias("bad")).first()
-    support = min(1.0, max(min_support, min_pages / max(total["n"], 1)))
-    found = FPGrowth(itemsCol="items", minSupport=support).fit(rows).freqItemsets
-    found = materialize(found.select(F.array_sort("items").alias("items"), "freq"), "url-itemsets")
+    rows = materialize(labelled.filter(F.col("tokens").isNotNull() & F.col("unwanted").isNotNull())
+                       .select("tokens", "unwanted"), "url-transactions")
+    total = rows.agg(F.count(F.lit(1)).alias("n"), F.count_if("unwanted").alias("bad")).first()
+    enough = total["bad"] >= min_pages
+    # half a page less, so that rounding can't ask for one more
+    support = (min_pages - 0.5) / total["bad"] if enough else 1.0
+    found = FPGrowth(itemsCol="tokens", minSupport=support).fit(rows.filter(F.col("unwanted") & F.lit(enough))).freqItemsets
+    found = materialize(found.select(F.array_sort("items").alias("antecedent"), F.col("freq").alias("both")), "url-itemsets")
+    wanted = rows.filter(~F.col("unwanted")).groupBy("tokens").agg(F.count(F.lit(1)).alias("pages"))
+    others = fitting_rules(wanted, found).groupBy("antecedent").agg(F.sum("pages").alias("others"))
+    confidence = F.col("both") / (F.col("both") + F.coalesce("others", F.lit(0)))
     base_rate = total["bad"] / total["n"] if total["n"] else 0.0
-    unwanted = found.filter(F.array_contains("items", _UNWANTED) & (F.size("items") > 1)).select(
-        F.array_remove("items", _UNWANTED).alias("antecedent"), F.col("freq").alias("both"))
-    alone = found.select(F.col("items").alias("antecedent"), "freq")
-    confidence = F.col("both") / F.col("freq")
-    return (unwanted.join(alone, "antecedent")
+    return (found.join(others, "antecedent", "left")
             .select("antecedent", confidence.alias("confidence"), (F.col("both") / F.lit(max(total["n"], 1))).alias("support"))
             .filter((F.col("confidence") >= min_confidence) & (F.col("confidence") >= min_lift * base_rate)))
 
 
 def rule_index(rules: DataFrame, urls: DataFrame) -> DataFrame:
     """Each rule under that of its tokens which the fewest of the URLs that
-    the rules know hold: index_token, antecedent, confidence."""
-    single = rules.select("antecedent", "confidence", F.explode("antecedent").alias("token"))
+    the rules know hold: index_token and the columns of ``rules``."""
+    single = rules.withColumn("token", F.explode("antecedent"))
     known = single.select("token").distinct()
     counts = urls.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("n"))
     counts = known.join(counts, "token", "left").select("token", F.coalesce("n", F.lit(0)).alias("n"))
-    return (single.join(counts, "token").groupBy("antecedent", "confidence")
-            .agg(F.min_by("token", F.struct("n", "token")).alias("index_token")))
+    return single.join(counts, "token").groupBy(*rules.columns).agg(F.min_by("token", F.struct("n", "token")).alias("index_token"))
+
+
+def fitting_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each row of ``urls`` (tokens and other columns) with each of ``rules``
+    (antecedent and other columns) whose tokens it all has."""
+    return (urls.withColumn("index_token", F.explode("tokens")).join(rule_index(rules, urls), "index_token")
+            .filter(F.size(F.array_except("antecedent", "tokens")) == 0))
 
 
 def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
@@ -114,10 +113,7 @@ def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     each distinct url that a rule fits; ties go to the alphabetically last
     token list.
     """
-    index = rule_index(rules, urls)
-    fits = F.size(F.array_except("antecedent", "tokens")) == 0
-    return (urls.select("url", "tokens", F.explode("tokens").alias("index_token"))
-            .join(index, "index_token").filter(fits)
+    return (fitting_rules(urls.select("url", "tokens"), rules.select("antecedent", "confidence"))
             .groupBy("url").agg(F.max(F.struct("confidence", "antecedent")).alias("best"))
             .select("url", F.col("best.antecedent").alias("matched"), F.col("best.confidence").alias("confidence")))
 
