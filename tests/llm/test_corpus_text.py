@@ -262,6 +262,22 @@ def test_personal_data(spark):
     assert clean[0].startswith("call <email> or <phone>, <card> at <ip>; ")
 
 
+def test_whole_values_in_other_spellings_are_redacted(spark, small):
+    # the values are made up for the test
+    values = {"email": ["a.long.first.and.family.name (at) some-long-institute.example.org", "joe.miller [at] site.example",
+                        "anna[at]mail.example.com"],
+              "phone": ["555-123-4567", "030 1234 5678", "(555) 123-4567", "0171/2345678"]}
+    tagger = personal_data.train_tagger(spark.read.parquet(f"{small}/documents.parquet"))
+    for kind, group in values.items():
+        for value in group:
+            text = f"You can reach the office under {value} on every day of the week."
+            (_, spans), = personal_data.find_spans([text], tagger)
+            assert personal_data.redacted(text, spans) == text.replace(value, f"<{kind}>")
+    plain = "On 2024-01-15 1030 there were 912 345 678 900 of 192.168.100.256 left."
+    (_, spans), = personal_data.find_spans([plain], tagger)
+    assert not spans
+
+
 def test_licences_and_inheritance(spark):
     rows = [(1, "p/LICENSE", "MIT License"), (2, "p/a/b/x.py", "# Licensed under the Apache License, Version 2.0\ncode"),
             (3, "p/a/b/y.py", "a licensed electrician"), (4, "p/a/COPYING", "GNU General Public License\nGNU General Public License Version 3"),

@@ -4,7 +4,7 @@ Patterns with checks (Luhn, digit counts) find the usual forms.  A character
 tagger, trained on the patterns' own finds and on the same kinds of values in
 other spellings, adds what the patterns miss: a card number with dots, a phone
 number without its plus sign, an address with ``(at)``.  All these hold a digit
-or an at sign, so the tagger reads the text around those.
+or an at sign, so the tagger reads the words around those.
 """
 
 from __future__ import annotations
@@ -30,8 +30,17 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_SIGN = re.compile(r"[0-9@]|\bat\b", re.ASCII)
+_SIGN = re.compile(r"[0-9@]|[(\[]at[)\]]|\bat(?= [\w.-]+ dot )", re.ASCII)
+_GAP = re.compile(r"\s")
 _REACH = 24
+_DOT = r"(?:\.| dot | ?\(dot\) ?| ?\[dot\] ?)"
+_WRITTEN_AT = re.compile(rf"(?: ?@ ?| ?\(at\) ?| ?\[at\] ?| at )[\w-]++(?:{_DOT}[\w-]+)+", re.ASCII)
+#: An address with this is one without the tagger's word for it.
+_BRACKETED = re.compile(r"[(\[]at[)\]]")
+#: Numbers in groups of two digits or more, maybe after a 1 and with the first group in brackets.
+_GROUPED = re.compile(r"(?<![0-9])(?:1[ .-])?\(?[0-9]{2,}+\)?(?:(?: ?[./-] ?| )[0-9]{2,}+)++")
+_NO_PHONE = re.compile(r"(?:19|20)[0-9]{2}([./-])[0-9]{2}\1[0-9]{2}.*|[0-9]{2}([./-])[0-9]{2}\2(?:19|20)[0-9]{2}.*"
+                       r"|[1-9][0-9]{0,2}(?:([ .])[0-9]{3})(?:\3[0-9]{3})*|[0-9]+(?:\.[0-9]+){3}")
 _TEXTS_TOGETHER = 500
 
 Span = tuple[int, int, int]  # start, kind, end
@@ -92,14 +101,17 @@ def _other_spelling(kind: int, draw: np.random.Generator) -> str:
     word = lambda: "".join(draw.choice(list("abcdefghijklmnopqrstuvwxyz"), draw.integers(3, 9)))
     pick = lambda *forms: forms[draw.integers(len(forms))]
     if kind == 0:
-        at, dot = pick(("@", "."), (" (at) ", "."), (" at ", " dot "), (" @ ", "."))
-        return f"{word()}{pick('', '.' + word(), number(2))}{at}{word()}{dot}{pick('com', 'org', 'net', 'example')}"
+        at, dot = pick(("@", "."), (" (at) ", "."), (" at ", " dot "), (" @ ", "."), (" [at] ", "."), ("[at]", "."))
+        return (f"{word()}{pick('', '.' + word(), number(2), f'.{word()}.{word()}')}{at}{word()}{pick('', '', '-' + word())}{dot}"
+                f"{pick('com', 'org', 'net', 'example')}")
     if kind == 1:
         return pick(".", ".", " . ").join(str(x) for x in draw.integers(0, 256, 4))
     if kind == 2:
         return pick("", " ", "-", ".", "/").join(number(4) for _ in range(4))
     return pick(f"+{number(1)} ({number(3)}) {number(3)}-{number(4)}", f"({number(3)}) {number(3)}-{number(4)}",
-                f"00{number(2)} {number(3)} {number(7)}", f"+{number(2)} {number(3)} {number(4)} {number(3)}")
+                f"00{number(2)} {number(3)} {number(7)}", f"+{number(2)} {number(3)} {number(4)} {number(3)}",
+                pick("-", ".", " ").join((number(3), number(3), number(4))), f"0{number(2)} {number(4)} {number(4)}",
+                f"0{number(3)}{pick('-', '/', ' ')}{number(7)}")
 
 
 def training_windows(texts: list[str], count: int = TRAINING_WINDOWS, seed: int = 11) -> tuple[np.ndarray, np.ndarray]:
@@ -144,27 +156,45 @@ def train_tagger(documents: DataFrame, texts: int = TRAINING_TEXTS) -> SpanTagge
 
 
 def _plausible(kind: int, text: str) -> bool:
-    """Whether a span that only the tagger found can be of its kind."""
+    """Whether a number that only the tagger found can be of its kind."""
     digits = _digits(text)
-    if kind == 0:
-        return bool(re.fullmatch(r"[\w.%+-]+ ?(@|\(at\)| at ) ?[\w-]+((\.| dot )[\w-]+)+", text, re.ASCII))
     if kind == 1:
         parts = re.split(r" ?\. ?", text)
         return len(parts) == 4 and all(p.isdigit() and p.isascii() for p in parts) and _is_ip(".".join(parts))
     if kind == 2:
         return _is_card(text) and bool(re.fullmatch(r"[0-9][0-9 ./-]+[0-9]", text))
-    return 10 <= len(digits) <= 15 and bool(re.fullmatch(r"(00|\()[0-9][ ().0-9-]+[0-9]", text))
+    if 10 <= len(digits) <= 15 and re.fullmatch(r"(00|\()[0-9][ ().0-9-]+[0-9]", text):
+        return True
+    return 9 <= len(digits) <= 15 and bool(_GROUPED.fullmatch(text)) and not _NO_PHONE.fullmatch(text)
+
+
+def _whole_values(text: str, begin: int, end: int) -> Iterator[Span]:
+    """Addresses and grouped phone numbers between two places, as long as they
+    are written: what the tagger marks may begin or end inside them."""
+    for at in _WRITTEN_AT.finditer(text, begin, end):
+        start = at.start()
+        while start > begin and _LOCAL.match(text, start - 1):
+            start -= 1
+        if start < at.start():
+            yield start, 0, at.end()
+    for number in _GROUPED.finditer(text, begin, end):
+        if _plausible(3, number[0]):
+            yield number.start(), 3, number.end()
 
 
 def _stretches(text: str) -> list[tuple[int, int]]:
-    """Parts of the text around its digits, at signs and the word ``at``
-    beside ``dot``."""
+    """Parts of the text around its digits, at signs and written-out ones, up
+    to the ends of the words they touch."""
     found: list[list[int]] = []
     for sign in _SIGN.finditer(text):
-        if sign[0] == "at" and "dot" not in text[sign.end():sign.end() + _REACH] and text[sign.end():sign.end() + 1] != ")":
+        if found and sign.end() + _REACH <= found[-1][1]:
             continue
         begin, end = max(0, sign.start() - _REACH), min(len(text), sign.end() + _REACH)
-        if found and begin <= found[-1][1]:
+        least = found[-1][1] if found else 0
+        while begin > least and not text[begin - 1].isspace():
+            begin -= 1
+        end = gap.start() if (gap := _GAP.search(text, end)) else len(text)
+        if found and begin <= least:
             found[-1][1] = end
         else:
             found.append([begin, end])
@@ -183,14 +213,18 @@ def _find_spans(texts: list[str], tagger: SpanTagger) -> list[tuple[list[Span],
     places = [(i, begin, end) for i, t in enumerate(texts) for begin, end in _stretches(t)]
     every = [list(b) for b in based]
     tagged = tagger.tag([character_codes(texts[i][begin:end]) for i, begin, end in places])
-    for (i, begin, _), tags in zip(places, tagged, strict=True):
+    for (i, begin, end), tags in zip(places, tagged, strict=True):
+        found = [(start, kind, stop) for start, kind, stop in _whole_values(texts[i], begin, end)
+                 if _BRACKETED.search(texts[i], start, stop)
+                 or 2 * np.count_nonzero(tags[start - begin:stop - begin]) >= stop - start]
         cuts = np.concatenate([[0], np.flatnonzero(np.diff(tags)) + 1, [len(tags)]])
-        for start, end in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
-            kind = int(tags[start]) - 1
-            value = texts[i][begin + start:begin + end]
-            start, end = begin + start + len(value) - len(value.lstrip()), begin + end - len(value) + len(value.rstrip())
-            if kind >= 0 and _plausible(kind, value.strip()) and all(end <= s or start >= e for s, _, e in every[i]):
-                every[i].append((start, kind, end))
+        for start, stop in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
+            kind, value = int(tags[start]) - 1, texts[i][begin + start:begin + stop]
+            if kind > 0 and _plausible(kind, value.strip()):
+                found.append((begin + start + len(value) - len(value.lstrip()), kind, begin + stop - len(value) + len(value.rstrip())))
+        for start, kind, stop in found:
+            if all(stop <= s or start >= e for s, _, e in every[i]):
+                every[i].append((start, kind, stop))
     return [(b, sorted(e)) for b, e in zip(based, every, strict=True)]
 
 
