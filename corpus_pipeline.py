@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from trafficlens.llm import language_profiles, ngram_join, packing, personal_data
 from trafficlens.llm.tables import read_table, shared_folder
 
-#: A text whose n-grams are this far from every profile is in none of the languages.
-LEAST_LIKENESS = 0.2
+#: A text whose n-grams are this far from every profile is in none of the
+#: languages.  Documents score 0.48 or more with their own language's profile;
+#: without it, nine of ten score 0.3 or less.
+LEAST_LIKENESS = 0.33
 
 
 def keep_known_languages(spark, docs, sf_dir):

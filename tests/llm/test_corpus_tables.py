@@ -86,3 +86,18 @@ def test_pipeline_packs_what_each_stage_kept(spark, tables_dir, tmp_path):
         assert 0.8 * before < documents.count() <= before, name
     packed = corpus_pipeline.STAGES[3][1](spark, documents, tables_dir)
     assert packed.select("doc_id").distinct().count() == documents.count()
+
+
+def test_only_documents_in_known_languages_stay(spark, small):
+    labelled = spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "text", "lang")
+    unseen = ["Tänään on kaunis ilma ja menemme yhdessä ystävien kanssa metsään kävelemään",
+              "Bugün hava çok güzel ve arkadaşlarımla birlikte ormanda yürüyüşe çıkacağız",
+              "W dzisiejszych czasach wszyscy ludzie powinni wiedzieć jak działa komputer"]
+    known = ["The weather is nice today", "short and clean", "Das ist ein guter Tag", "Bonjour tout le monde"]
+    added = spark.createDataFrame([(-1 - i, t, None) for i, t in enumerate(unseen + known)], labelled.schema)
+    kept = corpus_pipeline.keep_known_languages(spark, labelled.unionByName(added), small)
+    assert {r["text"] for r in kept.filter("doc_id < 0").collect()} == set(known)
+    french = labelled.withColumn("lang", url_filter.F.expr("nullif(lang, 'fr')"))
+    left = corpus_pipeline.keep_known_languages(spark, french, small).join(
+        labelled.filter("lang = 'fr'").select("doc_id"), "doc_id", "left_semi").count()
+    assert left <= 0.2 * labelled.filter("lang = 'fr'").count()
