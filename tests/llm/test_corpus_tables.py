@@ -60,6 +60,13 @@ def test_neighbours_against_brute_force(spark):
     assert hits >= 0.95 * 20 * len(found)
 
 
+def test_a_node_keeps_its_own_neighbours_beside_many_others(spark):
+    edges = spark.createDataFrame([(0, i, 1.0) for i in range(1, 33)] + [(i, 0, 0.5) for i in range(100, 600)],
+                                  "node long, neighbour long, score double")
+    drawn = [{r["neighbour"] for r in vector_graph.both_ways(edges, 16, turn).filter("node = 0").collect()} for turn in (0, 1)]
+    assert all(len(d) == 48 and set(range(1, 33)) <= d for d in drawn) and drawn[0] != drawn[1]
+
+
 def test_few_vectors(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 0.5]), (2, [0.0, 1.0])], "vec_id long, embedding array<double>")
     everything = vector_graph.F.col("vec_id") == 0

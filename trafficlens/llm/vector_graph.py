@@ -2,14 +2,15 @@
 
 The measure is the inner product.  Equal vectors are one node.  A first graph
 comes from blocks of vectors on the same sides of random planes; then, again
-and again, the neighbours of each node meet each other and each keeps the
-nearest it has seen.  A query walks the graph: its nearest nodes so far are
+and again until few edges change, the neighbours of each node meet each other and
+each keeps the nearest it has seen.  A query walks the graph: its nearest nodes so far are
 asked for their neighbours until the walk's rounds end.  Each step is a Spark
 join or grouping on nodes; the distances of a group are one matrix product.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,8 +22,8 @@ from trafficlens.llm.tables import map_columns, materialize, read_table
 NEIGHBOURS = 32
 BLOCK_ROWS = 512
 BLOCK_TURNS = 16
-DESCENT_TURNS = 3
-MEETING = 40
+CHANGING = 0.01
+MEETING = 16
 POOL = 192
 EXPANDED = 32
 WALK_TURNS = 5
@@ -131,12 +132,19 @@ def first_graph(nodes: DataFrame, count: int, width: int, seed: int = 5) -> Data
     return _best_edges(_meet(dealt, "group", NEIGHBOURS // 2), NEIGHBOURS)
 
 
-def descend(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+def both_ways(edges: DataFrame, most: int, turn: int = 0) -> DataFrame:
+    """All neighbours of each node, and at most ``most`` of the nodes it is a
+    neighbour of, others in each turn: node, neighbour."""
+    back = edges.select(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"))
+    drawn = _top("node", [F.xxhash64("node", "neighbour", F.lit(turn)), "neighbour"], most)
+    return edges.select("node", "neighbour").unionByName(
+        back.withColumn("keep", drawn).filter("keep").drop("keep")).distinct()
+
+
+def descend(edges: DataFrame, nodes: DataFrame, turn: int) -> DataFrame:
     """One turn of NN-descent: neighbours of a node, in both directions, meet."""
-    both = edges.select("node", F.col("neighbour").alias("member")).unionByName(
-        edges.select(F.col("neighbour").alias("node"), F.col("node").alias("member"))).distinct()
-    meeting = both.withColumn("keep", _top("node", [F.xxhash64("node", "member"), "member"], MEETING)).filter("keep")
-    members = meeting.select(F.col("node").alias("centre"), F.col("member").alias("node")).join(nodes, "node")
+    members = both_ways(edges, MEETING, turn).select(F.col("node").alias("centre"), F.col("neighbour").alias("node")).join(
+        nodes, "node")
     return _best_edges(edges.unionByName(_meet(members, "centre", NEIGHBOURS // 4)), NEIGHBOURS)
 
 
@@ -145,9 +153,11 @@ def build_graph(nodes: DataFrame) -> DataFrame:
     first = nodes.select(F.octet_length("code").alias("n")).first()
     width = first["n"] // 4 if first else 1
     edges = materialize(first_graph(nodes, nodes.count(), width), "graph")
-    for _ in range(DESCENT_TURNS):
-        edges = materialize(descend(edges, nodes), "graph")
-    return edges
+    for turn in itertools.count():
+        before, edges = edges, materialize(descend(edges, nodes, turn), "graph")
+        new = edges.join(before, ["node", "neighbour"], "left_anti").count()
+        if new <= CHANGING * edges.count():
+            return edges
 
 
 def _scored(pairs: DataFrame, queries: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -168,10 +178,7 @@ def walk(queries: DataFrame, starts: DataFrame, edges: DataFrame, nodes: DataFra
     ``queries``: query, code; ``starts``: query, node.  In each turn the
     ``EXPANDED`` nearest nodes not yet asked give their neighbours.
     """
-    links = materialize(edges.select("node", "neighbour").unionByName(
-        edges.select(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"))).distinct()
-        .withColumn("keep", _top("node", [F.xxhash64("node", "neighbour"), "neighbour"], 2 * NEIGHBOURS))
-        .filter("keep").drop("keep"), "links")
+    links = materialize(both_ways(edges, NEIGHBOURS), "links")
     pool = materialize(_scored(starts.distinct(), queries, nodes).withColumn("asked", F.lit(False)), "pool")
     for _ in range(WALK_TURNS):
         turn = Window.partitionBy("query").orderBy("asked", F.desc("score"), "node")
