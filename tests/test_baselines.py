@@ -5,6 +5,7 @@ import os
 import numpy as np
 import pandas as pd
 
+from trafficlens.operators.baselines import latency_history
 from trafficlens.plans import detection as dt
 
 
@@ -52,3 +53,14 @@ def test_weak_signals(spark, tables_dir):
     _compare(dt.latency_outliers(spark, tables_dir).toPandas(), o, "anomaly_type")
     _compare(dt.latency_trend(spark, tables_dir).toPandas(), t, "recent_mean")
     _compare(dt.error_microspikes(spark, tables_dir).toPandas(), m, "error_rate")
+
+
+def test_constant_latency_has_no_deviation(spark):
+    minutes = pd.date_range("2025-02-01", periods=120, freq="min")
+    latencies = [80.3 + i % 7 for i in range(40)] + [100.1] * 79 + [100.11]
+    series = spark.createDataFrame(pd.DataFrame({"endpoint": "/a", "window_start": minutes, "avg_response_time": latencies}))
+    frames = latency_history(series, max_history=40, stats=("mean", "std")).orderBy("window_start").toPandas()
+    for i in (30, 60, 79, 80, 119):
+        history = latencies[max(0, i - 40):i]
+        assert abs(frames["h_std"][i] - np.std(history)) < 1e-9 and abs(frames["h_mean"][i] - np.mean(history)) < 1e-9
+    assert frames["h_std"][80] == frames["h_std"][119] == 0

@@ -27,9 +27,11 @@ def _epoch(rr, engine):
 
 def test_risk_flags(spark, tables_dir):
     rs, rr = _scores(tables_dir)
+    epoch = _epoch(rr, "risk")
     ev = rs[rs.threat_score.notna()].sort_values(["ip_address", "ts", "id"])
+    ev["epoch"] = [epoch(e.ip_address, e.ts) for e in ev.itertuples()]
     want = {}
-    for _, g in ev.groupby("ip_address"):
+    for _, g in ev.groupby(["ip_address", "epoch"]):
         g = g.reset_index(drop=True)
         flag = False
         for i in range(len(g)):

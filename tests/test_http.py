@@ -37,8 +37,22 @@ def test_request_text_hides_secrets(spark):
     df = _requests(spark).select("id", http.request_text().alias("t")).toPandas().set_index("id")
     assert "made-up-token" not in df.loc[1, "t"]
     assert df.loc[1, "t"].startswith("METHOD:POST URL:/login QUERY:a=1&b=2&a=3&=x&flag HEADER:X-Forwarded-For=")
-    assert df.loc[2, "t"].endswith("BODY:2")
-    assert df.loc[3, "t"].endswith("BODY:")
+    assert df.loc[2, "t"] == "METHOD:get URL:/search QUERY:q=%E2%9C%93&bad=%zz HEADER:x-real-ip=198.51.100.2 BODY:binary_data_length=2"
+    assert df.loc[3, "t"] == "METHOD:PUT URL:/profile"
+
+
+def test_request_text_of_odd_headers(spark):
+    df = spark.createDataFrame([("GET", None, "", [(None, "v"), ("COOKIE", "made-up"), ("a", None)], b"")],
+                               "method string, endpoint string, query_params string, "
+                               "headers array<struct<name:string,value:string>>, body binary")
+    assert df.select(http.request_text()).first()[0] == "METHOD:GET URL: HEADER:=v HEADER:a="
+
+
+def test_corpus_text_keeps_every_place(spark):
+    df = spark.createDataFrame([("GET", "agent", "http://h/x HTTP/1.1")], "method string, user_agent string, url string")
+    rest = [c for c in http.CORPUS_TEXT_COLUMNS if c not in df.columns]
+    text = df.select("*", *[http.F.lit(None).cast("string").alias(c) for c in rest]).select(http.corpus_text()).first()[0]
+    assert text == "GET agent" + " " * 13 + "http://h/x HTTP/1.1"
 
 
 def test_tag_risk(spark):

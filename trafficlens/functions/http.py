@@ -104,37 +104,38 @@ def body_bytes(method="method", body="body") -> Column:
 def request_text(method="method", endpoint="endpoint", query="query_params", headers="headers",
                  body="body", secret_headers: Sequence[str] = SECRET_HEADERS) -> Column:
     """Model input text: METHOD:, URL:, QUERY:, one HEADER:name=value per
-    header without secrets, and BODY: (UTF-8 text, else the byte length)."""
+    header without secrets, and BODY: (UTF-8 text, else how many bytes it
+    has).  An absent or empty query or body leaves its part out."""
     secrets = [s.lower() for s in secret_headers]
-    kept = F.filter(F.coalesce(col(headers), F.array().cast("array<struct<name:string,value:string>>")),
-                    lambda h: ~F.lower(h["name"]).isin(*secrets))
-    header_parts = F.transform(kept, lambda h: F.concat(F.lit("HEADER:"), F.coalesce(h["name"], F.lit("")), F.lit("="),
-                                                        F.coalesce(h["value"], F.lit(""))))
-    b = col(body)
-    body_part = F.concat(F.lit("BODY:"), F.when(b.isNull(), F.lit(""))
-                         .otherwise(F.coalesce(body_text(body), F.octet_length(b).cast("string"))))
+    named = F.transform(F.coalesce(col(headers), F.array().cast("array<struct<name:string,value:string>>")),
+                        lambda h: F.struct(F.coalesce(h["name"], F.lit("")).alias("name"),
+                                           F.coalesce(h["value"], F.lit("")).alias("value")))
+    header_parts = F.transform(F.filter(named, lambda h: ~F.lower(h["name"]).isin(*secrets)),
+                               lambda h: F.concat(F.lit("HEADER:"), h["name"], F.lit("="), h["value"]))
+    size = F.octet_length(col(body))
+    shown = F.coalesce(body_text(body), F.concat(F.lit("binary_data_length="), size.cast("string")))
     parts = F.concat(
         F.array(F.concat(F.lit("METHOD:"), F.coalesce(col(method), F.lit(""))),
                 F.concat(F.lit("URL:"), F.coalesce(col(endpoint), F.lit(""))),
-                F.concat(F.lit("QUERY:"), F.coalesce(col(query), F.lit("")))),
-        header_parts, F.array(body_part))
-    return F.array_join(parts, " ")
+                F.when(col(query) != "", F.concat(F.lit("QUERY:"), col(query)))),
+        header_parts, F.array(F.when(size > 0, F.concat(F.lit("BODY:"), shown))))
+    return F.array_join(F.array_compact(parts), " ")
 
 
 # Corpus columns joined, in this order, into the training-form text.
-CORPUS_TEXT_COLUMNS = ("method", "url", "content", "user_agent", "host", "cookie", "content_type", "accept",
-                       "accept_encoding", "accept_charset", "language", "connection", "pragma", "cache_control",
-                       "lenght")
+CORPUS_TEXT_COLUMNS = ("method", "user_agent", "pragma", "cache_control", "accept", "accept_encoding",
+                       "accept_charset", "language", "host", "cookie", "content_type", "connection", "lenght",
+                       "content", "url")
 
 
 def corpus_text(columns: Sequence[str] = CORPUS_TEXT_COLUMNS) -> Column:
-    """Non-NULL corpus values joined by one space."""
-    return F.concat_ws(" ", *[F.col(c) for c in columns])
+    """Corpus values joined by one space each, NULL as empty text."""
+    return F.concat_ws(" ", *[F.coalesce(F.col(c), F.lit("")) for c in columns])
 
 
 def logged_corpus_text() -> Column:
-    """A logged request in the form of ``corpus_text``: method, request line,
-    body and the header values in the corpus columns' order, so that models
+    """A logged request in the form of ``corpus_text``: method, header
+    values, body and request line in the corpus columns' order, so that models
     fitted on the corpus see the same kind of text."""
     headers = F.coalesce(F.col("headers"), F.array().cast("array<struct<name:string,value:string>>"))
 
@@ -149,7 +150,7 @@ def logged_corpus_text() -> Column:
     values = {"method": F.upper("method"), "url": url, "content": body_text("body"),
               "user_agent": F.coalesce("user_agent", header("user-agent")), "host": host,
               "language": header("accept-language"), "lenght": length}
-    return F.concat_ws(" ", *[values[c] if c in values else header(c.replace("_", "-")) for c in CORPUS_TEXT_COLUMNS])
+    return F.concat_ws(" ", *[F.coalesce(values.get(c, header(c.replace("_", "-"))), F.lit("")) for c in CORPUS_TEXT_COLUMNS])
 
 
 def is_not_skipped(endpoint="endpoint", prefixes: Sequence[str] = SKIPPED_PREFIXES) -> Column:

@@ -45,14 +45,17 @@ def latency_history(series: DataFrame, max_history: int = 1000,
     Counts, means and deviations come from running sums (one pass) minus
     the running sums ``max_history`` rows earlier, so their cost does not
     grow with the frame; percentiles need the frame's values and use a
-    sliding frame.
+    sliding frame.  Sums are taken of differences to the endpoint's first
+    latency, and a frame of equal values has a deviation of exactly 0.
     """
     lat = F.col("avg_response_time")
     valid = series.filter(lat.isNotNull() & (lat != 0))
     vw = Window.partitionBy("endpoint").orderBy("window_start")
     run = vw.rowsBetween(Window.unboundedPreceding, 0)
-    valid = (valid.withColumn("_r", F.row_number().over(vw) - 1)
-             .withColumn("_c1", F.sum(lat).over(run)).withColumn("_c2", F.sum(lat * lat).over(run)))
+    valid = (valid.withColumn("_r", F.row_number().over(vw) - 1).withColumn("_first", F.first(lat).over(run))
+             .withColumn("_changes", lat != F.lag(lat).over(vw)).withColumn("_d", lat - F.col("_first"))
+             .withColumn("_changed", F.last(F.when(F.col("_changes"), F.col("_r")), ignorenulls=True).over(run))
+             .withColumn("_c1", F.sum("_d").over(run)).withColumn("_c2", F.sum(F.col("_d") * F.col("_d")).over(run)))
 
     def back(c, k):
         return F.coalesce(F.lag(c, k).over(vw), F.lit(0.0))
@@ -60,14 +63,16 @@ def latency_history(series: DataFrame, max_history: int = 1000,
     n = F.least(F.col("_r") + 1, F.lit(max_history))
     s1 = F.col("_c1") - back("_c1", max_history)
     s2 = F.col("_c2") - back("_c2", max_history)
-    mean = s1 / n
-    var = F.greatest(F.lit(0.0), s2 / n - mean * mean)
+    shift = s1 / n
+    constant = F.col("_r") - F.coalesce("_changed", F.lit(0)) + 1 >= n
+    mean = F.when(constant, lat).otherwise(F.col("_first") + shift)
+    var = F.when(constant, F.lit(0.0)).otherwise(F.greatest(F.lit(0.0), s2 / n - shift * shift))
     frame = vw.rowsBetween(-(max_history - 1), 0)
     older_n = F.least(F.col("_r") - 29, F.lit(20))
     exprs = {"n": n, "mean": mean, "std": F.sqrt(var),
              "p95": F.percentile(lat, 0.95).over(frame), "p99": F.percentile(lat, 0.99).over(frame),
-             "recent": (F.col("_c1") - back("_c1", 20)) / F.least(F.col("_r") + 1, F.lit(20)),
-             "older": F.when(older_n > 0, (back("_c1", 30) - back("_c1", 50)) / older_n)}
+             "recent": F.col("_first") + (F.col("_c1") - back("_c1", 20)) / F.least(F.col("_r") + 1, F.lit(20)),
+             "older": F.when(older_n > 0, F.col("_first") + (back("_c1", 30) - back("_c1", 50)) / older_n)}
     names = ["n"] + [k for k in stats if k != "n"]
     stats_df = valid.select("endpoint", "window_start", F.struct(*[exprs[k].alias(k) for k in names]).alias("_st"))
     joined = series.join(stats_df, ["endpoint", "window_start"], "left")

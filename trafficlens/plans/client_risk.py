@@ -40,8 +40,10 @@ def _new_table_path(spark: SparkSession, name: str) -> str:
 
 
 def ip_risk_flags(spark: SparkSession, base: str) -> DataFrame:
-    return cl.ip_risk_flags(_scores(spark, base)).select("id", "ip_address", "ts", "requests", "anomalies",
-                                                         "risk_score", "flagged")
+    """Each client's risk right after each of its scored requests, since the
+    latest reset of the risk engine."""
+    return cl.ip_risk_flags(_scores(spark, base), resets=_resets(spark, base)).select(
+        "id", "ip_address", "ts", "requests", "anomalies", "risk_score", "flagged")
 
 
 def block_by_average_risk(spark: SparkSession, base: str) -> DataFrame:
