@@ -27,6 +27,19 @@ def _by_severity(sev: Column, table: dict) -> Column:
     return expr
 
 
+def failure_probability(severity: Column, confidence: Column) -> Column:
+    """Chance that a window with a hit of this severity fails."""
+    return confidence * _by_severity(severity, FAILURE_FACTOR)
+
+
+def attack_impact(severity: Column, requests: Column, error_rate: Column, latency: Column) -> Column:
+    """Impact (0 to 1) of a hit: by severity, more with volume, errors and slowness."""
+    return F.least(F.lit(1.0), _by_severity(severity, IMPACT_BASE)
+                   * F.least(F.lit(1.3), 1.0 + requests.cast("double") / 200.0)
+                   * (1.0 + F.least(F.lit(0.3), F.coalesce(error_rate, F.lit(0.0))))
+                   * (1.0 + F.least(F.lit(0.2), F.coalesce(latency, F.lit(0.0)) / 1000.0)))
+
+
 def _attack_hits(tag: Column, sql_k: Column, xss_k: Column, rows: Column, ips: Column, total_rc: Column,
                  failed_logins: Column, auth_failures: Column) -> list[tuple[str, str, Column, Column]]:
     """(type, severity, fires, confidence) for each rule."""
@@ -71,12 +84,7 @@ def detect_attacks(windows: DataFrame, failed_logins: str | None = None, auth_fa
     primary = F.try_element_at(F.col("_hits"), F.lit(1))
     sev = F.coalesce(primary["severity"], F.lit("LOW"))
     conf = F.coalesce(primary["confidence"], F.lit(0.0))
-    rows = F.col("req_count").cast("double")
-    latency = F.coalesce(F.col("avg_response_time"), F.lit(0.0))
-    impact = F.least(F.lit(1.0), _by_severity(sev, IMPACT_BASE)
-                     * F.least(F.lit(1.3), 1.0 + rows / 200.0)
-                     * (1.0 + F.least(F.lit(0.3), F.coalesce(F.col("error_rate"), F.lit(0.0))))
-                     * (1.0 + F.least(F.lit(0.2), latency / 1000.0)))
+    impact = attack_impact(sev, F.col("req_count"), F.col("error_rate"), F.col("avg_response_time"))
     out = (df.withColumn("all_types", F.transform("_hits", lambda h: h["type"]))
            .withColumn("anomaly_type", primary["type"])
            .withColumn("severity", sev)
@@ -84,7 +92,7 @@ def detect_attacks(windows: DataFrame, failed_logins: str | None = None, auth_fa
            .withColumn("risk_score", conf * 100.0)
            .withColumn("priority", sev)
            .withColumn("failure_probability", F.when(primary.isNull(), F.lit(0.0))
-                       .otherwise(conf * _by_severity(sev, FAILURE_FACTOR)))
+                       .otherwise(failure_probability(sev, conf)))
            .withColumn("impact_score", F.when(primary.isNull(), F.lit(0.0)).otherwise(impact))
            .drop("_hits"))
     if flagged_only:

@@ -4,17 +4,13 @@ blocking of clients seen in confidently flagged windows."""
 
 from __future__ import annotations
 
-import os
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens.functions.columns import tumble_start
 from trafficlens.operators import features as feat
 from trafficlens.operators.rules import detect_attacks
-from trafficlens.session import checkpoint_dir
-from trafficlens.sources import tables
+from trafficlens.sources import store, tables
 
 ATTACK_COLUMNS = ["window_start", "window_end", *feat.FEATURE_COLUMNS, "malicious_pattern", "sql_tokens",
                   "xss_tokens", "total_request_count", "unique_ips", "anomaly_type", "severity", "confidence",
@@ -44,13 +40,16 @@ def anomaly_records(flagged: DataFrame, window_seconds: int = 60, is_simulation:
     """Flagged windows as rows of the anomaly table.
 
     The id is a hash of (mode, window start), so re-running a window gives
-    the same id and appends can be de-duplicated.
+    the same id and appends can be de-duplicated.  Endpoint and method are
+    NULL unless ``flagged`` names them.
     """
+    def named(column: str) -> Column:
+        return (F.col(column) if column in flagged.columns else F.lit(None).cast("string")).alias(column)
+
     return flagged.select(
         F.xxhash64(F.lit(is_simulation), F.col("window_start")).alias("id"),
         F.col("window_start").alias("ts"),
-        F.lit(None).cast("string").alias("endpoint"),
-        F.lit(None).cast("string").alias("method"),
+        named("endpoint"), named("method"),
         F.col("risk_score"), F.col("priority"), F.col("failure_probability"),
         F.lit(None).cast("double").alias("anomaly_score"),
         F.lit(True).alias("is_anomaly"),
@@ -63,18 +62,6 @@ def anomaly_records(flagged: DataFrame, window_seconds: int = 60, is_simulation:
     )
 
 
-def append_anomaly_records(records: DataFrame, table_path: str) -> None:
-    """Append records to a Parquet anomaly table, skipping ids already there."""
-    spark = records.sparkSession
-    try:
-        existing = spark.read.schema(tables.SCHEMAS["anomaly_logs"]).parquet(table_path).select("id")
-        records = records.join(existing, on="id", how="left_anti")
-    except Exception as exc:  # the table does not exist yet
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-    records.write.mode("append").parquet(table_path)
-
-
 def attack_window_detection(spark: SparkSession, base: str, anomaly_table: str | None = None,
                             window_seconds: int = 60) -> DataFrame:
     """Live one-minute windows under attack, of what kind and how badly.
@@ -86,15 +73,14 @@ def attack_window_detection(spark: SparkSession, base: str, anomaly_table: str |
     if anomaly_table:
         # one row per flagged window: small enough to keep for the write and the result
         flagged = flagged.cache()
-        append_anomaly_records(anomaly_records(flagged, window_seconds), anomaly_table)
+        store.add_missing(anomaly_records(flagged, window_seconds), anomaly_table)
     return flagged
 
 
 def attack_window_detection_job(spark: SparkSession, base: str) -> DataFrame:
     """The attack-window job end to end: flagged windows are appended to a
     new anomaly table under the session's checkpoint folder."""
-    table = os.path.join(checkpoint_dir(spark), "tables", f"anomaly-records-{uuid.uuid4().hex}")
-    return attack_window_detection(spark, base, anomaly_table=table)
+    return attack_window_detection(spark, base, anomaly_table=store.new_path(spark, "anomaly-records"))
 
 
 def next_window_labels(spark: SparkSession, base: str) -> DataFrame:
