@@ -5,7 +5,6 @@ stored anomalies attributed to nearby requests."""
 from __future__ import annotations
 
 import os
-import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trafficlens.operators import clients as cl
+from trafficlens.plans.traffic_windows import confident_appearances
 from trafficlens.session import checkpoint_dir
-from trafficlens.sources import tables
+from trafficlens.sources import store, tables
 
 AS_OF = datetime(2025, 3, 3, tzinfo=timezone.utc)
 
@@ -35,10 +35,6 @@ def _resets(spark, base):
     return tables.read_table(spark, base, "ip_resets")
 
 
-def _new_table_path(spark: SparkSession, name: str) -> str:
-    return os.path.join(checkpoint_dir(spark), "tables", f"{name}-{uuid.uuid4().hex}")
-
-
 def ip_risk_flags(spark: SparkSession, base: str) -> DataFrame:
     """Each client's risk right after each of its scored requests, since the
     latest reset of the risk engine."""
@@ -77,7 +73,25 @@ def gateway_blocklist(spark: SparkSession, base: str, out_dir: str | None = None
 def gateway_blocklist_job(spark: SparkSession, base: str) -> DataFrame:
     """The blocklist replay, writing its decision and request tables to a new
     folder under the session's checkpoint folder."""
-    return gateway_blocklist(spark, base, out_dir=_new_table_path(spark, "gateway"))
+    return gateway_blocklist(spark, base, out_dir=store.new_path(spark, "gateway"))
+
+
+def current_blocklist(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
+    """The clients that a gateway should block now, by which engines and since when.
+
+    Only what happened since each client's latest reset of an engine is looked
+    at, also if the reset came after its last event.  The list replaces the one
+    stored at ``table`` (a new one without) in one step.
+    """
+    scores, resets = _scores(spark, base), _resets(spark, base)
+    seen = confident_appearances(spark, base)
+    blocks = cl.current_blocks({
+        "confidence": cl.since_latest_reset(seen, resets, "confidence", "window_start").groupBy("ip_address").agg(
+            F.min("window_start").alias("ts")),
+        "profile": cl.blocked_by_count(cl.since_latest_reset(scores, resets, "profile")),
+        "average": cl.blocked_by_average(cl.since_latest_reset(scores, resets, "average")),
+    })
+    return store.replace_table(blocks, table or store.new_path(spark, "blocklist"))
 
 
 def ip_history(spark: SparkSession, base: str, n: int = 20) -> DataFrame:
@@ -122,7 +136,7 @@ def client_risk_backfill(spark: SparkSession, base: str, as_of: datetime = AS_OF
     """Risk profile of each IP as of ``as_of``, written as JSON and reloaded
     under a declared schema."""
     profiles = cl.risk_profiles_as_of(risk_events(spark, base, as_of), as_of)
-    path = out_path or _new_table_path(spark, "ip_risk")
+    path = out_path or store.new_path(spark, "ip_risk")
     profiles.write.mode("overwrite").json(path, timestampFormat=JSON_TIMES)
     return spark.read.schema(RISK_PROFILE_SCHEMA).json(path, timestampFormat=JSON_TIMES)
 

@@ -92,22 +92,25 @@ def next_window_labels(spark: SparkSession, base: str) -> DataFrame:
                                                    "failure", "next_failure")
 
 
-def block_by_confidence(spark: SparkSession, base: str, min_confidence: float = 0.7,
-                        window_seconds: int = 60) -> DataFrame:
-    """Every client seen in a window flagged with confidence >= 0.7.
-
-    A semi-join of live requests to the confident windows, then one row per
-    IP with the first such window, how many it appears in and the highest
-    confidence.
-    """
+def confident_appearances(spark: SparkSession, base: str, min_confidence: float = 0.7,
+                          window_seconds: int = 60) -> DataFrame:
+    """ip_address, window_start and confidence for each client and each
+    confidently flagged window it is seen in: a semi-join of live requests to
+    those windows."""
     live = tables.requests(spark, base, mode="live")
     confident = (attack_windows(live, window_seconds).filter(F.col("confidence") >= min_confidence)
                  .select("window_start", "confidence"))
     seen = (live.filter(F.col("ip_address").isNotNull())
             .select("ip_address", tumble_start("ts", window_seconds).alias("window_start"))
             .distinct())
-    hits = seen.join(confident, on="window_start", how="inner")
-    return hits.groupBy("ip_address").agg(
+    return seen.join(confident, on="window_start", how="inner")
+
+
+def block_by_confidence(spark: SparkSession, base: str, min_confidence: float = 0.7,
+                        window_seconds: int = 60) -> DataFrame:
+    """Every client seen in a window flagged with confidence >= 0.7, with the
+    first such window, how many it appears in and the highest confidence."""
+    return confident_appearances(spark, base, min_confidence, window_seconds).groupBy("ip_address").agg(
         F.min("window_start").alias("blocked_at"),
         F.count(F.lit(1)).alias("windows"),
         F.max("confidence").alias("max_confidence"),
