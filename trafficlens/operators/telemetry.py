@@ -4,6 +4,7 @@ stress-test copies of a feature table."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -186,6 +187,46 @@ def _unit(seed: int, *cols) -> Column:
     return F.pmod(h, F.lit(1_000_003)) / F.lit(1_000_003.0)
 
 
+def _gauss(seed: int, *cols) -> Column:
+    """A reproducible draw from the standard normal distribution."""
+    radius = F.sqrt(-2.0 * F.log(F.greatest(_unit(seed, *cols), F.lit(1e-12))))
+    return radius * F.cos(2 * math.pi * _unit(seed + 1, *cols))
+
+
+#: Attacks on telemetry, from obvious to hard to see.
+ATTACKS = ("gradual", "adversarial", "weak_signals")
+
+
+def attack_factor(attack: Column, feature: str, key: Column, seed: int = 42, features: Sequence[str] = FEATURES) -> Column:
+    """What an attack multiplies ``feature`` by in the row named by ``key``.
+
+    gradual: request_count by 2 to 3.5 and error_rate by 2 to 4; adversarial:
+    two or three features by 1.15 to 1.30 or its inverse; weak_signals: every
+    feature by 1.10 to 1.25; noisy: a tenth of relative noise.  Anything else
+    leaves the row as it is.
+    """
+    u = _unit(seed, key, F.lit(feature))
+    draws = F.array_sort(F.array(*[F.struct(_unit(seed + 2, key, F.lit(f)).alias("u"), F.lit(f).alias("f")) for f in features]))
+    chosen = F.slice(F.transform(draws, lambda d: d["f"]), F.lit(1), 2 + (_unit(seed + 3, key) * 2).cast("int"))
+    slight = F.when(_unit(seed + 4, key, F.lit(feature)) < 0.5, 1.15 + 0.15 * u).otherwise(1 / (1.15 + 0.15 * u))
+    most = {"request_count": 1.5, "error_rate": 2.0}
+    return (F.when((attack == "gradual") & F.lit(feature in most), 2 + most.get(feature, 0.0) * u)
+            .when((attack == "adversarial") & F.array_contains(chosen, F.lit(feature)), slight)
+            .when(attack == "weak_signals", 1.10 + 0.15 * u)
+            .when(attack == "noisy", 1 + 0.1 * _gauss(seed + 5, key, F.lit(feature)))
+            .otherwise(F.lit(1.0)))
+
+
+def attacked(rows: DataFrame, attack: str, key: str, seed: int = 42, features: Sequence[str] = FEATURES) -> DataFrame:
+    """``rows`` with their features changed by the attack that column
+    ``attack`` names; an error rate stays at most 1 in a gradual one."""
+    name = F.col(attack)
+    changed = {f: F.col(f).cast("double") * attack_factor(name, f, F.col(key), seed, features) for f in features}
+    if "error_rate" in changed:
+        changed["error_rate"] = F.when(name == "gradual", F.least(changed["error_rate"], F.lit(1.0))).otherwise(changed["error_rate"])
+    return rows.withColumns(changed)
+
+
 def stress_features(df: DataFrame, key: str, features: Sequence[str] = FEATURES, seed: int = 42,
                     noise: float = 0.1) -> DataFrame:
     """Stress-test copies of a feature table, one per scenario, clipped to
