@@ -111,8 +111,12 @@ def test_packing_keeps_every_token(spark):
 
 def test_word_ids_equal_the_tokenizer():
     words = packing.WordIds(packing.default_tokenizer())
-    for text in ("It's 12.5% _of_ the's ÉCOLE", "a\xa0b ² ß", "", "  ", "x" * 300, "\x1cq\x85"):
-        assert words.encode(text) == words._ids(text).tobytes()
+    texts = ["It's 12.5% _of_ the's ÉCOLE", "a\xa0b ² ß", "", "  ", "x" * 300, "\x1cq\x85", "It's the ÉCOLE"]
+    assert list(words.encode(texts)) == [words._ids(text).tobytes() for text in texts]
+    packing._TOGETHER, together = 10, packing._TOGETHER
+    packing._KNOWN_RUNS, known = 3, packing._KNOWN_RUNS
+    assert list(words.encode(texts * 3)) == [words._ids(text).tobytes() for text in texts] * 3
+    packing._TOGETHER, packing._KNOWN_RUNS = together, known
 
 
 def test_open_sequences_take_the_best_fit():

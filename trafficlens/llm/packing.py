@@ -13,7 +13,8 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 from pyspark import TaskContext
@@ -35,7 +36,8 @@ PIECE_COLUMNS = [c.split()[0] for c in PIECE_SCHEMA.split(", ")]
 #: applied before normalization: Latin letters, common punctuation, white space.
 _WORDS = re.compile(r"[^\W\d_]+|\d|'s|'t|'re|'ve|'m|'ll|'d|(?:[^\s\w]|_)+")
 _UNUSUAL = re.compile("[^\t-\r -~\xa0-±´-¸º»¿-įı-ſ‐-‧€]|<\\|")
-_KNOWN_RUNS = 300_000
+_KNOWN_RUNS = 700_000
+_TOGETHER = 1 << 20
 
 
 class WordIds:
@@ -73,16 +75,33 @@ class WordIds:
             if len(words) != 1:
                 self.known[run] = b"".join([self.known[word] for word in words])
 
-    def encode(self, text: str) -> bytes:
-        if _UNUSUAL.search(text):
-            return self._ids(text).tobytes()
-        runs = text.lower().split()
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """The ids of each text.  Unknown words are looked for in about
+        ``_TOGETHER`` characters at a time."""
+        waiting: list[list[str] | bytes] = []
+        size = 0
+        for text in texts:
+            waiting.append(self._ids(text).tobytes() if _UNUSUAL.search(text) else text.lower().split())
+            size += len(text)
+            if size >= _TOGETHER:
+                yield from self._joined(waiting)
+                waiting, size = [], 0
+        yield from self._joined(waiting)
+
+    def _joined(self, texts: list[list[str] | bytes]) -> Iterator[bytes]:
         if len(self.known) >= _KNOWN_RUNS:
             self.known, self.older = {}, self.known
-        unknown = set(runs).difference(self.known)
+        unknown = set().union(*[t for t in texts if isinstance(t, list)]).difference(self.known)
         if unknown:
             self._learn(unknown)
-        return b"".join(map(self.known.__getitem__, runs))
+        for runs in texts:
+            yield runs if isinstance(runs, bytes) else b"".join(map(self.known.__getitem__, runs))
+
+
+@lru_cache(maxsize=1)
+def _word_ids(path: str) -> WordIds:
+    """One table for all tasks of a worker process."""
+    return WordIds(path)
 
 
 def document_pieces(documents: DataFrame, tokenizer_path: str, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -97,11 +116,11 @@ def document_pieces(documents: DataFrame, tokenizer_path: str, sequence_tokens:
     end = np.array([END_OF_DOCUMENT], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[dict]) -> Iterator[dict]:
-        words = WordIds(tokenizer_path)
+        words = _word_ids(tokenizer_path)
         for batch in batches:
             out: dict[str, list] = {name: [] for name in PIECE_COLUMNS}
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = words.encode(text or "") + end
+            for doc_id, encoded in zip(batch["doc_id"], words.encode(text or "" for text in batch["text"]), strict=True):
+                ids = encoded + end
                 for piece, at in enumerate(range(0, len(ids), width)):
                     part = ids[at:at + width]
                     for name, value in zip(PIECE_COLUMNS, (doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)),
