@@ -17,6 +17,8 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +39,7 @@ PIECE_COLUMNS = [c.split()[0] for c in PIECE_SCHEMA.split(", ")]
 _WORDS = re.compile(r"[^\W\d_]+|\d|'s|'t|'re|'ve|'m|'ll|'d|(?:[^\s\w]|_)+")
 _UNUSUAL = re.compile("[^\t-\r -~\xa0-±´-¸º»¿-įı-ſ‐-‧€]|<\\|")
 _KNOWN_RUNS = 700_000
-_TOGETHER = 1 << 20
+_TOGETHER = 1 << 22
 
 
 class WordIds:
@@ -76,26 +78,40 @@ class WordIds:
                 self.known[run] = b"".join([self.known[word] for word in words])
 
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
-        """The ids of each text.  Unknown words are looked for in about
-        ``_TOGETHER`` characters at a time."""
-        waiting: list[list[str] | bytes] = []
+        """The ids of each text; about ``_TOGETHER`` characters are split and
+        looked up at a time."""
+        waiting: list[str] = []
         size = 0
         for text in texts:
-            waiting.append(self._ids(text).tobytes() if _UNUSUAL.search(text) else text.lower().split())
+            waiting.append(text)
             size += len(text)
             if size >= _TOGETHER:
-                yield from self._joined(waiting)
+                yield from self._encode_together(waiting)
                 waiting, size = [], 0
-        yield from self._joined(waiting)
-
-    def _joined(self, texts: list[list[str] | bytes]) -> Iterator[bytes]:
+        if waiting:
+            yield from self._encode_together(waiting)
+
+    def _encode_together(self, texts: list[str]) -> Iterator[bytes]:
+        unusual = [bool(_UNUSUAL.search(text)) for text in texts]
+        split = pc.utf8_split_whitespace(pa.array(["" if odd else text.lower() for text, odd in zip(texts, unusual, strict=True)]))
+        runs = split.flatten().dictionary_encode()
+        distinct = runs.dictionary.to_pylist()
         if len(self.known) >= _KNOWN_RUNS:
             self.known, self.older = {}, self.known
-        unknown = set().union(*[t for t in texts if isinstance(t, list)]).difference(self.known)
+        unknown = set(distinct).difference(self.known)
         if unknown:
             self._learn(unknown)
-        for runs in texts:
-            yield runs if isinstance(runs, bytes) else b"".join(map(self.known.__getitem__, runs))
+        parts = [self.known[run] for run in distinct]
+        # the ids of all runs in a row: where each one's begin among those of the distinct runs
+        flat = np.frombuffer(b"".join(parts), "<u4")
+        lengths = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
+        which = runs.indices.to_numpy()
+        begins, sizes = (np.cumsum(lengths) - lengths)[which], lengths[which]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        ids = flat[np.repeat(begins - ends[:-1], sizes) + np.arange(ends[-1])]
+        bounds = ends[split.offsets.to_numpy()].tolist()
+        for text, odd, low, high in zip(texts, unusual, bounds[:-1], bounds[1:], strict=True):
+            yield self._ids(text).tobytes() if odd else ids[low:high].tobytes()
 
 
 @lru_cache(maxsize=1)
