@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from trafficlens.operators import drift as dr
 from trafficlens.operators import telemetry as tm
+from trafficlens.operators.incidents import review_incidents
 from trafficlens.session import checkpoint_dir
 from trafficlens.sources import tables
 
@@ -32,6 +33,14 @@ def label_by_incident(spark: SparkSession, base: str) -> DataFrame:
     return tm.label_by_incident(samples, tables.read_table(spark, base, "incidents"))
 
 
+def incident_review(spark: SparkSession, base: str) -> DataFrame:
+    """Recorded incidents with the failure alarms that they raised, and runs of
+    alarms that no incident explains."""
+    samples = _telemetry(spark, base).dropDuplicates(["service", "ts"])
+    return review_incidents(samples, tables.read_table(spark, base, "incidents")).select(
+        "service", "incident_id", "started_at", "status", "anomaly_type", "ended_at", "alarms", "delay_s")
+
+
 def standardize(spark: SparkSession, base: str, cut: datetime = SPLIT_AT) -> DataFrame:
     rows = tm.split_by_time(tm.clean_telemetry(_telemetry(spark, base), scoring=True), cut)
     scaler = tm.fit_standard_scaler(rows.filter(F.col("split") == "train"))
