@@ -43,7 +43,7 @@ def test_neighbours_against_brute_force(spark):
     vectors[600:660] = vectors[5]
     rows = [(i, v.tolist(), "n") for i, v in enumerate(vectors)]
     rows += [(5, vectors[5].tolist(), "n"), (900, None, "n"), (920, [0.0] * 16, "n"), (940, [float("nan")] * 16, "n"),
-             (960, [None] * 16, "n"), (None, [1.0] * 16, "n"), (980, [1.0], "n")]
+             (960, [None] * 16, "n"), (None, [1.0] * 16, "n"), (980, [1.0], "n"), (1000, [1.0] * 17, "n")]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, node string")
     found = {}
     for r in vector_graph.nearest_neighbours(table, vector_graph.F.col("vec_id") % 20 == 0).collect():

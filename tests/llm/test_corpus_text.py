@@ -319,3 +319,8 @@ def test_licence_texts_headers_and_wrapped_notices():
     for name, group in texts.items():
         for text in group:
             assert (matcher.best(text) or (None,))[0] == name, text
+
+
+def test_addresses_of_any_length():
+    assert [personal_data._is_ip(a) for a in ("0" * 5000 + "1.1.1.1", "1.2.3." + "9" * 5000, "000.0.255.1", "256.1.1.1")] == [
+        True, False, True, False]

@@ -55,7 +55,7 @@ def passes_luhn(digits: str) -> bool:
 
 
 def _is_ip(text: str) -> bool:
-    return all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in text.split("."))
+    return all(int(p.lstrip("0")[:4] or 0) <= 255 for p in text.split("."))
 
 
 def _is_card(text: str) -> bool:

@@ -201,12 +201,12 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
     the found rows, nearest first, ties to the smaller vec_id.  A row is not
     its own neighbour, but its copies under other ids are.  Rows with a null
     vec_id, rows that ``usable_vectors`` leaves out, and rows of another width
-    than the widest take no part; a repeated vec_id counts once.
+    than most take no part; a repeated vec_id counts once.
     """
     usable = usable_vectors(vectors).filter("vec_id is not null").dropDuplicates(["vec_id"])
     usable = materialize(usable, "vectors")
-    width = usable.agg(F.max(F.size("embedding"))).first()[0]
-    usable = usable.filter(F.size("embedding") == F.lit(width))
+    widths = usable.groupBy(F.size("embedding").alias("width")).count().orderBy(F.desc("count"), "width").first()
+    usable = usable.filter(F.size("embedding") == F.lit(widths["width"] if widths else 0))
     merged = materialize(usable.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies")),
                          "nodes")
     nodes = materialize(_packed(merged, "node"), "codes")
