@@ -23,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from trafficlens.llm.tables import map_columns, materialize, read_table
 
@@ -56,6 +57,12 @@ class WordIds:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        # the same model for words that are split and in lower case already
+        self.words = Tokenizer(self.tokenizer.model)
+        self.words.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+        self.closing = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        suffix = self.tokenizer.model.end_of_word_suffix
+        self.closing[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -63,19 +70,20 @@ class WordIds:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
 
     def _learn(self, runs: set[str]) -> None:
-        """Add runs: their new words are encoded in one go, kept apart by spaces."""
-        for run in runs & self.older.keys():
-            self.known[run] = self.older[run]
-        parts = {run: _WORDS.findall(run) for run in runs if run not in self.known}
-        new = list({word for words in parts.values() for word in words}.difference(self.known))
-        found = self.tokenizer.encode(" ".join(new), add_special_tokens=False)
-        ids = np.array(found.ids, dtype="<u4").tobytes()
-        starts = np.searchsorted(np.array(found.word_ids, dtype=np.int64), np.arange(len(new) + 1)) * 4
-        for word, begin, end in zip(new, starts[:-1].tolist(), starts[1:].tolist(), strict=True):
-            self.known[word] = ids[begin:end]
+        """Add runs: their new words are encoded in one go, kept apart by
+        spaces.  A word's last token is one that only ends words."""
+        again = runs & self.older.keys()
+        self.known.update((run, self.older[run]) for run in again)
+        runs = runs - again
+        plain = {run for run in runs if run.isalpha()}
+        parts = {run: _WORDS.findall(run) for run in runs - plain}
+        new = list(plain.union(*parts.values()).difference(self.known))
+        found = np.array(self.words.encode_batch_fast([" ".join(new)], add_special_tokens=False)[0].ids, dtype="<u4")
+        ends = (4 * (np.flatnonzero(self.closing[found]) + 1)).tolist()
+        ids = found.tobytes()
+        self.known.update((word, ids[begin:end]) for word, begin, end in zip(new, [0, *ends], ends, strict=False))
         for run, words in parts.items():
-            if len(words) != 1:
-                self.known[run] = b"".join([self.known[word] for word in words])
+            self.known[run] = b"".join([self.known[word] for word in words])
 
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         """The ids of each text; about ``_TOGETHER`` characters are split and
