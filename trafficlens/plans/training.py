@@ -326,7 +326,7 @@ def _text_models(spark: SparkSession, base: str, vocab: int, seed: int, rounds:
     vec_train = tfidf.transform(train)
     gbt = GBT(labelCol="label", featuresCol="tfidf", maxIter=boosting, maxDepth=6, stepSize=0.1, seed=seed).fit(vec_train)
     normal = vec_train.filter(F.col("label") == 0).select("seq", vector_to_array("tfidf").alias("x"))
-    ae = md.fit_autoencoder(normal, "x", "seq", rounds=rounds, seed=seed)
+    ae = md.fit_autoencoder(normal, "x", "seq", rounds=rounds, seed=seed, block_rows=1024)
     errors = ae.transform(normal)
     threshold = float(errors.agg(F.percentile("reconstruction_error", 0.95)).first()[0])
     return split, tfidf, gbt, ae, threshold
