@@ -5,7 +5,7 @@ import os
 import numpy as np
 import pandas as pd
 
-from trafficlens.operators.baselines import latency_history
+from trafficlens.operators.baselines import LatencyFrame, _latency_percentiles, latency_history
 from trafficlens.plans import detection as dt
 
 
@@ -64,3 +64,28 @@ def test_constant_latency_has_no_deviation(spark):
         history = latencies[max(0, i - 40):i]
         assert abs(frames["h_std"][i] - np.std(history)) < 1e-9 and abs(frames["h_mean"][i] - np.mean(history)) < 1e-9
     assert frames["h_std"][80] == frames["h_std"][119] == 0
+
+
+def test_latency_frame_keeps_the_latest():
+    rng = np.random.default_rng(5)
+    latencies = [*rng.integers(1, 9, 200).astype(float), *rng.lognormal(size=200)]
+    frame = LatencyFrame(size=60)
+    for i, latency in enumerate(latencies, 1):
+        frame.add(latency)
+        latest = latencies[max(0, i - 60):i]
+        assert list(frame.arrived) == latest and frame.sorted == sorted(latest)
+        for q in (0, 0.5, 0.95, 0.99, 1):
+            assert abs(frame.percentile(q) - np.percentile(latest, 100 * q)) < 1e-12
+        if len(latest) >= 50:
+            assert abs(frame.mean_of(31, 50) - np.mean(latest[-50:-30])) < 1e-12
+
+
+def test_percentiles_across_blocks(spark):
+    rng = np.random.default_rng(6)
+    latencies = rng.lognormal(size=300)
+    minutes = pd.date_range("2025-02-01", periods=300, freq="min")
+    series = spark.createDataFrame(pd.DataFrame({"endpoint": "/a", "window_start": minutes, "_r": range(300),
+                                                 "avg_response_time": latencies}))
+    found = _latency_percentiles(series, max_history=40, block_rows=64).orderBy("window_start").toPandas()
+    expected = [np.percentile(latencies[max(0, i - 39):i + 1], [95, 99]) for i in range(300)]
+    assert np.abs(found[["p95", "p99"]].to_numpy() - expected).max() < 1e-12

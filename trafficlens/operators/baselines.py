@@ -14,7 +14,10 @@ full series).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from bisect import bisect_left, insort
+from collections import deque
+from collections.abc import Iterable, Sequence
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -34,6 +37,61 @@ SENSITIVITY = {
 }
 
 
+class LatencyFrame:
+    """An endpoint's latest latencies, kept in order of arrival and by size, so
+    that a new one costs about the same however many are remembered."""
+
+    def __init__(self, latencies: Iterable[float] = (), size: int = 1000):
+        self.size = size
+        self.arrived: deque[float] = deque()
+        self.sorted: list[float] = []
+        for latency in latencies:
+            self.add(latency)
+
+    def __len__(self) -> int:
+        return len(self.sorted)
+
+    def add(self, latency: float) -> None:
+        if len(self) == self.size:
+            del self.sorted[bisect_left(self.sorted, self.arrived.popleft())]
+        self.arrived.append(latency)
+        insort(self.sorted, latency)
+
+    def percentile(self, q: float) -> float:
+        """With linear interpolation between the neighbouring values."""
+        at = q * (len(self) - 1)
+        below = self.sorted[int(at)]
+        above = self.sorted[min(int(at) + 1, len(self) - 1)]
+        return below + (above - below) * (at - int(at))
+
+    def mean_of(self, newest: int, oldest: int) -> float:
+        """Mean of the ``newest``-th to ``oldest``-th latest value, counted from 1."""
+        return float(np.mean(list(islice(reversed(self.arrived), newest - 1, oldest))))
+
+
+_PERCENTILES = "endpoint string, window_start timestamp, p95 double, p99 double"
+
+
+def _latency_percentiles(valid: DataFrame, max_history: int, block_rows: int = 1 << 16) -> DataFrame:
+    """The 95th and 99th percentile of the ``max_history`` latencies up to each
+    window.  ``valid`` numbers each endpoint's windows as ``_r``; a long series is
+    cut into blocks that start with the latencies they look back to."""
+    def slide(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_r")
+        frame = LatencyFrame(size=max_history)
+        found = []
+        for latency in pdf["avg_response_time"]:
+            frame.add(latency)
+            found.append((frame.percentile(0.95), frame.percentile(0.99)))
+        out = pdf[["endpoint", "window_start"]].copy()
+        out[["p95", "p99"]] = found
+        return out[~pdf["_halo"]]
+
+    columns = valid.select("endpoint", "window_start", "_r", "avg_response_time")
+    return with_blocks(columns, "_r", max_history - 1, block_rows).groupBy("endpoint", "_block").applyInPandas(
+        slide, _PERCENTILES)
+
+
 def latency_history(series: DataFrame, max_history: int = 1000,
                     stats: Sequence[str] = ("n", "mean", "std", "p95", "p99", "recent", "older")) -> DataFrame:
     """Adds, per window, statistics of the endpoint's earlier valid
@@ -44,8 +102,7 @@ def latency_history(series: DataFrame, max_history: int = 1000,
 
     Counts, means and deviations come from running sums (one pass) minus
     the running sums ``max_history`` rows earlier, so their cost does not
-    grow with the frame; percentiles need the frame's values and use a
-    sliding frame.  Sums are taken of differences to the endpoint's first
+    grow with the frame; percentiles come from a frame kept sorted.  Sums are taken of differences to the endpoint's first
     latency, and a frame of equal values has a deviation of exactly 0.
     """
     lat = F.col("avg_response_time")
@@ -67,13 +124,14 @@ def latency_history(series: DataFrame, max_history: int = 1000,
     constant = F.col("_r") - F.coalesce("_changed", F.lit(0)) + 1 >= n
     mean = F.when(constant, lat).otherwise(F.col("_first") + shift)
     var = F.when(constant, F.lit(0.0)).otherwise(F.greatest(F.lit(0.0), s2 / n - shift * shift))
-    frame = vw.rowsBetween(-(max_history - 1), 0)
     older_n = F.least(F.col("_r") - 29, F.lit(20))
     exprs = {"n": n, "mean": mean, "std": F.sqrt(var),
-             "p95": F.percentile(lat, 0.95).over(frame), "p99": F.percentile(lat, 0.99).over(frame),
+             "p95": F.col("p95"), "p99": F.col("p99"),
              "recent": F.col("_first") + (F.col("_c1") - back("_c1", 20)) / F.least(F.col("_r") + 1, F.lit(20)),
              "older": F.when(older_n > 0, F.col("_first") + (back("_c1", 30) - back("_c1", 50)) / older_n)}
     names = ["n"] + [k for k in stats if k != "n"]
+    if {"p95", "p99"} & set(names):
+        valid = valid.join(_latency_percentiles(valid, max_history), ["endpoint", "window_start"], "left")
     stats_df = valid.select("endpoint", "window_start", F.struct(*[exprs[k].alias(k) for k in names]).alias("_st"))
     joined = series.join(stats_df, ["endpoint", "window_start"], "left")
     prev = F.last("_st", ignorenulls=True).over(vw.rowsBetween(Window.unboundedPreceding, -1))
@@ -213,25 +271,24 @@ ADAPTIVE_SCHEMA = T.StructType([
 ])
 
 
-def weak_signal_hit(latency: float, error_rate: float, latencies: Sequence[float], errors: Sequence[float],
+def weak_signal_hit(latency: float, error_rate: float, history: LatencyFrame, errors: Sequence[float],
                     z_at: float, m: float) -> tuple[str, str, float] | None:
     """The best weak signal (type, severity, confidence) of one window
     against its endpoint's baselines, or None."""
     hits = []
-    h = np.asarray(latencies[-1000:])
-    if len(h) >= 30 and h.std() > 0:
-        z = abs(latency - h.mean()) / h.std()
+    if len(history) >= 30 and history.sorted[0] < history.sorted[-1]:
+        values = np.fromiter(history.arrived, float, len(history))
+        z = abs(latency - values.mean()) / values.std()
         if z > z_at:
             hits.append(("subtle_latency_deviation", "MEDIUM" if z > 3 else "LOW", min(0.95, 0.5 + z / 10)))
-    if len(h) >= 50:
-        p95, p99 = np.percentile(h, [95, 99])
-        if latency > p99:
+    if len(history) >= 50:
+        if latency > history.percentile(0.99):
             hits.append(("extreme_outlier", "HIGH", 0.85))
-        elif latency > p95:
+        elif latency > history.percentile(0.95):
             hits.append(("moderate_outlier", "MEDIUM", 0.70))
-        if h[-20:].mean() > 1.15 * h[-50:-30].mean():
+        if history.mean_of(1, 20) > 1.15 * history.mean_of(31, 50):
             hits.append(("gradual_degradation", "MEDIUM", 0.75))
-    eh = np.asarray(errors[-100:])
+    eh = np.asarray(errors)
     if len(eh) >= 20 and error_rate > eh.mean() * (1 + m):
         pct = 100 * (error_rate - eh.mean()) / (eh.mean() + 0.001)
         hits.append(("micro_error_spike", "MEDIUM" if pct > 25 else "LOW", min(0.80, 0.55 + pct / 200)))
@@ -255,8 +312,8 @@ def stored_window_evasion(latency: float, error_rate: float, payloads: Sequence[
 def _adaptive_fold(pdf: pd.DataFrame, z_at: float, m: float) -> pd.DataFrame:
     """Weak signals of one endpoint's windows in time order, where only
     windows without a hit of either family enter the baselines."""
-    latencies: list[float] = []
-    errors: list[float] = []
+    latencies = LatencyFrame()
+    errors: deque[float] = deque(maxlen=100)
     rows = []
     for r in pdf.sort_values("window_start", kind="stable").itertuples(index=False):
         latency = 0.0 if pd.isna(r.avg_response_time) else float(r.avg_response_time)
@@ -265,7 +322,7 @@ def _adaptive_fold(pdf: pd.DataFrame, z_at: float, m: float) -> pd.DataFrame:
             rows.append((r.endpoint, r.window_start, *hit))
         elif not r.evades:
             if latency != 0:
-                latencies.append(latency)
+                latencies.add(latency)
             errors.append(float(r.error_rate))
     return pd.DataFrame(rows, columns=[f.name for f in ADAPTIVE_SCHEMA.fields])
 

@@ -157,7 +157,7 @@ def global_importance(spark: SparkSession, base: str, background_rows: int = 100
     windows = _attack_labelled_windows(spark, base).withColumn("failure", feat.failure_label()).cache()
     results = []
     for name, label in (("failure_forest", "failure"), ("attack_forest", "is_attack")):
-        _, arrays = _failure_forest_and_trees(spark, windows, label, trees=20, depth=6, seed=seed)
+        _, arrays = _failure_forest_and_trees(spark, windows, label, FOREST_TREES, FOREST_DEPTH, seed)
         bg = np.asarray(windows.select(*WINDOW_FEATURES).orderBy(F.xxhash64(F.lit(seed), "window_start"))
                         .limit(background_rows).collect(), dtype=float)
         shap = md.explain(windows, arrays, WINDOW_FEATURES, bg, key="window_start", top_k=len(WINDOW_FEATURES))
@@ -291,7 +291,7 @@ def request_threat_scoring(spark: SparkSession, base: str, seed: int = 42, backg
     cf = bh.client_features(req).join(req.select("id", "ts", "malicious_pattern"), "id")
     cf = md.fill_features(cf.withColumn("tagged", F.col("malicious_pattern").isNotNull().cast("int")),
                           CLIENT_FEATURES).cache()
-    forest = md.forest_pipeline(CLIENT_FEATURES, "tagged", trees=20, depth=6, seed=seed).fit(
+    forest = md.forest_pipeline(CLIENT_FEATURES, "tagged", FOREST_TREES, FOREST_DEPTH, seed).fit(
         md.balanced_weights(cf, "tagged"))
     arrays = md.forest_arrays(forest.stages[-1], _model_dir(spark, "threat-forest"))
     scored = md.positive_probability(forest.transform(cf), "forest_probability").drop(
