@@ -6,6 +6,7 @@ import os
 import numpy as np
 import pandas as pd
 
+from trafficlens.operators import drift
 from trafficlens.operators.telemetry import FEATURES
 from trafficlens.plans import telemetry as tj
 
@@ -77,3 +78,15 @@ def test_standardize_fits_on_training_rows(spark, tables_dir):
         sd = 1.0 if sd == 0 or np.isnan(sd) else sd
         want = (merged[f + "_raw"].astype(float) - train[f].astype(float).mean()) / sd
         assert np.allclose(merged[f], want, atol=1e-9)
+
+
+def test_drift_of_a_feature_without_values(spark):
+    schema = "day int, a double, b double, c double"
+    reference = spark.createDataFrame([(0, float(i), float(i), None) for i in range(50)], schema)
+    current = spark.createDataFrame([(1, float(i), None, None) for i in range(50)]
+                                    + [(2, 100.0 + i, float(i), 1.0) for i in range(50)], schema)
+    features = ["a", "b", "c"]
+    checks = drift.drift_stats(drift.long_form(reference, features), drift.long_form(current, features, ["day"]), ["day"])
+    found = {(r.day, r.feature): (r.ks_statistic, r.drift, r.reference_n, r.current_n) for r in checks.collect()}
+    assert found == {(1, "a"): (0.0, False, 50, 50), (1, "b"): (0.0, False, 50, 0), (1, "c"): (0.0, False, 0, 0),
+                     (2, "a"): (1.0, True, 50, 50), (2, "b"): (0.0, False, 50, 50), (2, "c"): (0.0, False, 0, 50)}

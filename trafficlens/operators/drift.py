@@ -21,11 +21,10 @@ from trafficlens.operators.ordering import running_sums, with_sequence
 
 
 def long_form(df: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """(keep..., feature, value) rows, NULL values dropped."""
+    """(keep..., feature, value) rows, NULL values included."""
     arr = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in features])
     return (df.select(*keep, F.explode(arr).alias("_fv"))
-            .select(*keep, F.col("_fv.feature").alias("feature"), F.col("_fv.value").alias("value"))
-            .filter(F.col("value").isNotNull()))
+            .select(*keep, F.col("_fv.feature").alias("feature"), F.col("_fv.value").alias("value")))
 
 
 def kolmogorov_sf(z: Column, terms: int = 12) -> Column:
@@ -44,15 +43,17 @@ def kolmogorov_sf(z: Column, terms: int = 12) -> Column:
 def drift_stats(reference: DataFrame, current: DataFrame, group_cols: Sequence[str] = (),
                 alpha: float = 0.05, keep: bool = False) -> DataFrame:
     """Compare long-form ``current`` (group_cols..., feature, value) with
-    long-form ``reference`` (feature, value), per group and feature.
+    long-form ``reference`` (feature, value), per group and feature.  A
+    feature that is NULL throughout a group gives a row without drift.
 
     With ``keep`` the table of distinct values, read by several passes, is
     persisted (it spills to disk); per-batch callers leave it off."""
     g = list(group_cols)
     keys = g + ["feature"]
+    groups = current.select(*keys).distinct()
+    reference, current = reference.filter("value IS NOT NULL"), current.filter("value IS NOT NULL")
     ref_counts = reference.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("rc"))
     cur_counts = current.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("cc"))
-    groups = current.select(*g, "feature").distinct()
     # every group meets every reference value of its features
     ref_g = groups.join(ref_counts, "feature")
     both = ref_g.join(cur_counts, keys + ["value"], "full_outer").fillna(0, subset=["rc", "cc"])
@@ -79,6 +80,9 @@ def drift_stats(reference: DataFrame, current: DataFrame, group_cols: Sequence[s
     ref_m = reference.groupBy("feature").agg(F.avg("value").alias("reference_mean"),
                                              F.stddev_pop("value").alias("reference_std"))
     cur_m = current.groupBy(*keys).agg(F.avg("value").alias("current_mean"), F.stddev_pop("value").alias("current_std"))
+    # neither side may have a value of a feature
+    per = groups.join(per, keys, "left").fillna({"ks_statistic": 0.0, "p_value": 1.0, "drift": False, "wasserstein": 0.0,
+                                                 "reference_n": 0, "current_n": 0})
     out = per.join(ref_m, "feature", "left").join(cur_m, keys, "left")
     return out.withColumn("mean_shift", F.col("current_mean") - F.col("reference_mean"))
 
@@ -96,7 +100,7 @@ def drift_report(reference_rows: DataFrame, current_rows: DataFrame, features: S
     names = reference_rows.sparkSession.createDataFrame([(f, i) for i, f in enumerate(features)],
                                                         "feature string, _i int")
     out = names.join(stats, "feature", "left")
-    ref_n = ref.groupBy("feature").agg(F.count(F.lit(1)).alias("_rn"))
+    ref_n = ref.groupBy("feature").agg(F.count("value").alias("_rn"))
     out = out.join(ref_n, "feature", "left")
     ref_m = ref.groupBy("feature").agg(F.avg("value").alias("_rm"), F.stddev_pop("value").alias("_rs"))
     out = out.join(ref_m, "feature", "left")
