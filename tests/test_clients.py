@@ -5,6 +5,7 @@ import os
 import pandas as pd
 from pyspark.sql import functions as F
 
+from trafficlens.operators import behaviour as bh
 from trafficlens.operators import clients as cl
 from trafficlens.plans import client_risk as cr
 from trafficlens.sources import tables
@@ -126,3 +127,13 @@ def test_backfilled_profiles_keep_exact_times(spark, tables_dir):
     exact = events.groupBy("ip_address").agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
     rows = got.join(exact, "ip_address").collect()
     assert rows and all((r["first_seen"], r["last_seen"]) == (r["first"], r["last"]) for r in rows)
+
+
+def test_clients_that_share_a_call_keep_their_own_windows():
+    rows = pd.DataFrame({"id": range(6), "ip_address": list("abbaab"), "_block": 0, "seq": [0, 0, 1, 1, 2, 2],
+                         "_us": [0, 5, 6, 7, 90_000_000, 9], "endpoint": list("xyyxzx"), "method": "GET", "user_agent": list("mmnnmm"),
+                         "payload_size": [1, 2, 3, 4, 5, 6], "response_time_ms": [9.0, None, 2.0, 3.0, 4.0, 5.0], "_err": 0.0, "_halo": False})
+    together = bh._client_window_rows(rows, 60_000_000, 1000).set_index("id").sort_index()
+    alone = pd.concat([bh._client_window_rows(r, 60_000_000, 1000) for _, r in rows.groupby("ip_address")]).set_index("id").sort_index()
+    pd.testing.assert_frame_equal(together, alone)
+    assert together["n"].tolist() == [1, 1, 2, 2, 1, 3]
