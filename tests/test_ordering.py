@@ -1,7 +1,8 @@
+import numpy as np
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from trafficlens.operators.ordering import running_sums, with_blocks, with_sequence
+from trafficlens.operators.ordering import exact_quantiles, running_sums, with_blocks, with_sequence
 
 
 def _rows(spark):
@@ -33,3 +34,16 @@ def test_blocks_copy_the_lookback(spark):
     out = blocks.withColumn("s", F.sum("seq").over(w)).filter(~F.col("_halo")).toPandas().sort_values("seq")
     expected = [sum(range(max(0, i - 3), i + 1)) for i in range(50)]
     assert list(out["s"]) == expected
+
+
+def test_quantiles_are_exact_without_ranking_all_values(spark):
+    draw = np.random.default_rng(3)
+    groups = {"many": draw.normal(size=5000), "ties": draw.integers(0, 3, 999).astype(float), "one": np.array([-0.5])}
+    rows = [(k, float(v)) for k, values in groups.items() for v in values] + [("one", None), ("none", None)]
+    qs = [0.0, 0.25, 0.5, 0.997, 1.0]
+    found = exact_quantiles(spark.createDataFrame(rows, "k string, v double"), "v", qs, ["k"])
+    assert "row_number" not in found._jdf.queryExecution().toString()
+    got = {(r["k"], r["q_index"]): r["q"] for r in found.collect()}
+    assert len(got) == len(groups) * len(qs)
+    for k, values in groups.items():
+        assert np.allclose([got[k, i] for i in range(len(qs))], np.quantile(values, qs), rtol=0, atol=1e-12)
