@@ -36,6 +36,11 @@ def test_blocks_copy_the_lookback(spark):
     assert list(out["s"]) == expected
 
 
+def test_default_blocks_share_out_a_long_sequence(spark):
+    df = spark.range(0, 400_000).withColumnRenamed("id", "seq")
+    assert with_blocks(df, "seq", halo=9).select("_block").distinct().count() > 4
+
+
 def test_quantiles_are_exact_without_ranking_all_values(spark):
     draw = np.random.default_rng(3)
     groups = {"many": draw.normal(size=5000), "ties": draw.integers(0, 3, 999).astype(float), "one": np.array([-0.5])}
