@@ -43,7 +43,8 @@ def test_default_blocks_share_out_a_long_sequence(spark):
 
 def test_quantiles_are_exact_without_ranking_all_values(spark):
     draw = np.random.default_rng(3)
-    groups = {"many": draw.normal(size=5000), "ties": draw.integers(0, 3, 999).astype(float), "one": np.array([-0.5])}
+    groups = {"many": draw.normal(size=5000), "ties": draw.integers(0, 3, 999).astype(float), "one": np.array([-0.5]),
+              "large": draw.normal(size=30_011)} | {f"{n} values": draw.normal(size=n) for n in (2, 11, 15)}
     rows = [(k, float(v)) for k, values in groups.items() for v in values] + [("one", None), ("none", None)]
     qs = [0.0, 0.25, 0.5, 0.997, 1.0]
     found = exact_quantiles(spark.createDataFrame(rows, "k string, v double"), "v", qs, ["k"])
