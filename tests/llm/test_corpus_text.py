@@ -231,6 +231,29 @@ def test_samples_are_distinct_and_unbiased():
     assert abs(sum(math.exp(p) / q for p, q in zip(found["log_prob"], found["inclusion"], strict=True)) / n - 1) < 0.05
 
 
+def test_lattice_shares_give_every_segmentation_its_probability():
+    lattices = subword_samples.Lattices(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    words = ["▁then", "☃a", "▁then"]
+    states = lattices.first_states(words)
+    assert states[0] == states[2] and len(lattices.words) == 2
+    share = dict(zip(lattices.node_piece.tolist(), lattices.node_share.tolist(), strict=True))
+
+    def paths(state):
+        if state < 0:
+            return [((), 1.0)]
+        return [((lattices.edge_piece[e], *rest), lattices.edge_share[e] * p)
+                for e in range(lattices.edge_start[state], lattices.edge_start[state + 1])
+                for rest, p in paths(lattices.edge_next[e])]
+
+    found = dict(paths(int(states[0])))
+    cuts = [[w for w in re.split("#", "".join(c + ("#" if bits >> i & 1 else "") for i, c in enumerate("▁then"))) if w]
+            for bits in range(16)]
+    ids = [tuple(lattices.model.piece_to_id(w) for w in cut) for cut in cuts]
+    weights = {i: math.prod(share[p] for p in i) for i in ids if all(share.get(p) for p in i)}
+    assert found.keys() == weights.keys()
+    assert all(math.isclose(found[i], w / sum(weights.values())) for i, w in weights.items())
+
+
 def test_tagger_gradients_match_differences():
     draw = np.random.default_rng(0)
     model = span_tagger.SpanTagger(3, hidden=3)

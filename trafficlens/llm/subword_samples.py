@@ -32,8 +32,10 @@ from trafficlens.llm.fingerprints import mix
 from trafficlens.llm.tables import map_columns, read_table
 
 SAMPLES = 2
-_KNOWN_WORDS = 200_000
+_KNOWN_WORDS = 300_000
 _BATCH_CHARS = 2_000_000
+_ADDED_CHARS = 100_000
+_CHAR_BITS = 21
 _WORD = re.compile("▁*[^▁\n]+|▁+|\n")
 _GOLD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -55,63 +57,116 @@ class Lattices:
         # the scores of a byte-pair model are ranks: probabilities after Zipf's law
         total = sum(1 / (rank + 3) for rank in range(size))
         known = {self.model.id_to_piece(i): (i, 1 / (rank + 3) / total) for rank, i in enumerate(usable)}
-        starts = {piece[:end] for piece in known for end in range(1, len(piece))}
-        self.pieces = dict.fromkeys(starts, (0, 0.0)) | known  # starts of pieces have no share of their own
-        self.byte_ids = [self.model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.byte_share = 1 / (size + 3) / total
+        # the pieces as a trie: keys of (node, next character), and the node each leads to
+        nodes = {start: n for n, start in enumerate(sorted({piece[:end] for piece in known for end in range(len(piece) + 1)}))}
+        steps = sorted((nodes[start[:-1]] << _CHAR_BITS | ord(start[-1]), n) for start, n in nodes.items() if start)
+        self.steps, self.nodes = np.array([*steps, (1 << 62, 0)], np.int64).T.copy()
+        # starts of pieces have no share of their own
+        self.node_piece, self.node_share = np.zeros(len(nodes), np.int64), np.zeros(len(nodes))
+        for piece, (i, share) in known.items():
+            self.node_piece[nodes[piece]], self.node_share[nodes[piece]] = i, share
+        self.byte_ids = np.array([self.model.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
+        self.byte_shares = np.array([(1 / (size + 3) / total) ** n for n in range(5)])
         self.longest = max(map(len, known))
         self.reset()
 
     def reset(self) -> None:
         self.words: dict[str, int] = {}
         self.edge_start, self.edge_share = array("q", [0]), array("d")
-        self.edge_piece, self.edge_next = array("q"), array("q")
-
-    def first_state(self, word: str) -> int:
-        state = self.words.get(word)
-        return self._add(word) if state is None else state
-
-    def _add(self, word: str) -> int:
-        n, first, pieces = len(word), len(self.edge_start) - 1, self.pieces
-        after, edges = [0.0] * n + [1.0], [None] * n  # probability of the rest, up to a common factor
-        for i in range(n - 1, -1, -1):
-            found, total = [], 0.0
-            for end in range(i + 1, n + 1):
-                piece = pieces.get(word[i:end])
-                if piece is None:
-                    break
-                if piece[1]:
-                    weight = piece[1] * after[end]
-                    total += weight
-                    found.append((weight, piece[0], end))
-            if not found or found[0][2] > i + 1:
-                weight = self.byte_share ** len(word[i].encode("utf-8", "surrogatepass")) * after[i + 1]
-                total += weight
-                found.append((weight, -1 - ord(word[i]), i + 1))
-            if total < 1e-200:
-                for j in range(i + 1, min(n, i + self.longest) + 1):
-                    after[j] *= 1e150
-                found, total = [(w * 1e150, p, e) for w, p, e in found], total * 1e150
-            after[i] = total
-            found.sort(reverse=True)
-            edges[i] = found, total
-        size = len(self.edge_share)
-        for found, total in edges:
-            for weight, piece, end in found:
-                self.edge_share.append(weight / total)
-                self.edge_piece.append(piece)
-                self.edge_next.append(first + end if end < n else -1)
-            size += len(found)
-            self.edge_start.append(size)
-        self.words[word] = first
-        return first
+        self.edge_piece, self.edge_next = array("i"), array("i")
+
+    def first_states(self, words: list[str]) -> np.ndarray:
+        """The first state of each word; new words are added together, about
+        ``_ADDED_CHARS`` characters at a time."""
+        states = list(map(self.words.get, words))
+        unknown = [i for i, state in enumerate(states) if state is None]
+        new, size = [], 0
+        for word in dict.fromkeys(words[i] for i in unknown):
+            new.append(word)
+            size += len(word)
+            if size >= _ADDED_CHARS:
+                self._add(new)
+                new, size = [], 0
+        if new:
+            self._add(new)
+        for i in unknown:
+            states[i] = self.words[words[i]]
+        return np.array(states, np.int64)
+
+    def _edges(self, chars: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, ...]:
+        """All edges between positions of ``chars``: where each begins and
+        ends, its piece and the piece's share.  ``stop``: the end of the word
+        at each position.  Of one position, the shorter come first and the one
+        of bytes last."""
+        at, node, length, found = np.arange(len(chars)), np.zeros(len(chars), np.int64), 0, []
+        bare = np.ones(len(chars), bool)
+        while len(at):
+            key = node << _CHAR_BITS | chars[at + length]
+            step = np.searchsorted(self.steps, key)
+            on = self.steps[step] == key
+            at, node, length = at[on], self.nodes[step[on]], length + 1
+            share = self.node_share[node]
+            whole = share > 0
+            found.append((at[whole], at[whole] + length, self.node_piece[node[whole]], share[whole]))
+            if length == 1:
+                bare[at[whole]] = False
+            on = at + length < stop[at]
+            at, node = at[on], node[on]
+        at = np.flatnonzero(bare)
+        code = chars[at]
+        found.append((at, at + 1, -1 - code, self.byte_shares[1 + (code > 0x7F) + (code > 0x7FF) + (code > 0xFFFF)]))
+        return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+    def _add(self, words: list[str]) -> None:
+        words = sorted(words, key=len, reverse=True)
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        chars = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
+        stops = np.cumsum(lengths)
+        word = np.repeat(np.arange(len(words)), lengths)
+        begin, end, piece, share = self._edges(chars, stops[word])
+        # from the words' ends to their starts, all words in step
+        left = stops[word[begin]] - begin
+        order = np.argsort(left.astype(np.min_scalar_type(left.max())), kind="stable")  # small numbers sort faster
+        begin, end, piece, share = begin[order], end[order], piece[order], share[order]
+        bounds = np.concatenate([[0], np.cumsum(np.bincount(left))]).tolist()
+        edge_word = word[begin]
+        # probability of the rest, up to a common factor; each word has a place more for its end
+        after = np.ones(len(chars) + len(words))
+        weight, shifted, ends = np.empty(len(begin)), end + edge_word, stops + np.arange(len(words))
+        open_words = len(words) - np.cumsum(np.bincount(lengths))
+        for n in range(1, len(bounds) - 1):
+            now, many = slice(bounds[n], bounds[n + 1]), int(open_words[n - 1])
+            found, which = share[now] * after[shifted[now]], edge_word[now]
+            total = np.bincount(which, found, many)
+            if total.min() < 1e-200:
+                for w in np.flatnonzero(total < 1e-200):
+                    at = ends[w] - n
+                    after[at + 1:at + 1 + min(n, self.longest)] *= 1e150
+                    found[which == w] *= 1e150
+                    total[w] *= 1e150
+            after[ends[:many] - n] = total
+            weight[now] = found
+            share[now] = found / total[which]
+        order = np.lexsort((-weight, begin))  # the likeliest edge of a state comes first
+        first, edges = len(self.edge_start) - 1, len(self.edge_share)
+        self.edge_share.frombytes(share[order].tobytes())
+        self.edge_piece.frombytes(piece[order].astype(np.int32).tobytes())
+        following = np.where(end < stops[edge_word], first + end, -1)
+        self.edge_next.frombytes(following[order].astype(np.int32).tobytes())
+        self.edge_start.frombytes((edges + np.cumsum(np.bincount(begin, minlength=len(chars)))).tobytes())
+        self.words.update(zip(words, (first + stops - lengths).tolist(), strict=True))
 
     def ids(self, pieces: np.ndarray) -> np.ndarray:
         """Vocabulary ids, with byte edges written out."""
-        if (pieces >= 0).all():
+        at = np.flatnonzero(pieces < 0)
+        if not len(at):
             return pieces
-        return np.array([i for p in pieces.tolist() for i in
-                         ([p] if p >= 0 else [self.byte_ids[b] for b in chr(-1 - p).encode("utf-8", "surrogatepass")])])
+        written = [chr(-1 - p).encode("utf-8", "surrogatepass") for p in pieces[at].tolist()]
+        times = np.ones(len(pieces), np.int64)
+        times[at] = [len(w) for w in written]
+        ids = np.repeat(pieces, times)
+        ids[ids < 0] = self.byte_ids[np.frombuffer(b"".join(written), np.uint8)]
+        return ids
 
 
 @lru_cache(maxsize=1)
@@ -143,10 +198,10 @@ class SegmentationSearch:
         self.lattices, self.seeds, self.texts = lattices, seeds, len(texts)
         words = [_WORD.findall("▁" + t.replace(" ", "▁")) if t else [] for t in texts]
         self.word_start = np.concatenate([[0], np.cumsum([len(w) for w in words])]).astype(np.int64)
-        self.first = np.fromiter((lattices.first_state(w) for ws in words for w in ws), np.int64, self.word_start[-1])
+        self.first = lattices.first_states([w for ws in words for w in ws])
         self.share = np.frombuffer(lattices.edge_share)
-        self.next = np.frombuffer(lattices.edge_next, np.int64)
-        self.piece = np.frombuffer(lattices.edge_piece, np.int64)
+        self.next = np.frombuffer(lattices.edge_next, np.int32)
+        self.piece = np.frombuffer(lattices.edge_piece, np.int32)
         self.start = np.frombuffer(lattices.edge_start, np.int64)
 
     def _walk(self, text: np.ndarray, word: np.ndarray, state: np.ndarray, turn: int) -> list[np.ndarray]:
@@ -174,7 +229,7 @@ class SegmentationSearch:
         return edge
 
     def _ordered(self, text, word, state, edge) -> _Paths:
-        order = np.lexsort((state, word))
+        order = np.argsort(word << 32 | state - self.first[word])  # no two alike
         return _Paths(text[order], word[order], state[order], edge[order], self.texts)
 
     def _sets(self, paths: _Paths, bound: np.ndarray, turn: int, changed: dict[int, tuple]) -> tuple:
