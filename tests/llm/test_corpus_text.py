@@ -254,6 +254,15 @@ def test_lattice_shares_give_every_segmentation_its_probability():
     assert all(math.isclose(found[i], w / sum(weights.values())) for i, w in weights.items())
 
 
+def test_sampled_corpus_holds_the_segmentations(spark, tmp_path):
+    texts = {1: "the then", 2: "a\nb  é☃ ", 3: None}
+    frame(spark, texts.items()).write.parquet(str(tmp_path / "documents.parquet"))
+    model = subword_samples.Lattices(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).model
+    rows = subword_samples.sample_corpus(spark, str(tmp_path)).collect()
+    assert {r["doc_id"] for r in rows} == {1, 2, 3}
+    assert all(model.decode(list(r["ids"])) == (texts[r["doc_id"]] or "") and len(r["ids"]) == r["n_pieces"] for r in rows)
+
+
 def test_tagger_gradients_match_differences():
     draw = np.random.default_rng(0)
     model = span_tagger.SpanTagger(3, hidden=3)

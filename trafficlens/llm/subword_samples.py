@@ -361,9 +361,9 @@ def _drawn(lattices: Lattices, keys: list, texts: list, k: int) -> dict:
 
 
 def sample_corpus(spark: SparkSession, base: str) -> DataFrame:
-    """Two sampled segmentations of every document, with their piece counts
-    and a checksum of their ids in place of the ids."""
+    """Two sampled segmentations of every document: their ids, with the number
+    of pieces and a checksum."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     drawn = sample_segmentations(read_table(spark, base, "documents"), model)
     return drawn.select("doc_id", "sample", F.size("ids").alias("n_pieces"), F.hash("ids").alias("ids_hash"),
-                        "log_prob", "inclusion", "restored")
+                        "log_prob", "inclusion", "restored", "ids")
