@@ -15,6 +15,10 @@ from trafficlens.llm.tables import read_table, shared_folder
 #: without it, nine of ten score 0.3 or less.
 LEAST_LIKENESS = 0.33
 
+#: Workers still hold memory of the stages before when they tokenize, so they
+#: remember fewer words than packing alone lets them.
+KNOWN_RUNS = 100_000
+
 
 def keep_known_languages(spark, docs, sf_dir):
     """Drop documents without letters and those unlike every language that the
@@ -37,7 +41,7 @@ def redact_personal_data(spark, docs, sf_dir):
 
 def pack_sequences(spark, docs, sf_dir):
     """Places of all documents' tokens in training sequences."""
-    return packing.pack_documents(docs, packing.default_tokenizer())
+    return packing.pack_documents(docs, packing.default_tokenizer(), known_runs=KNOWN_RUNS)
 
 
 STAGES = [

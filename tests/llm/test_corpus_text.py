@@ -263,6 +263,14 @@ def test_sampled_corpus_holds_the_segmentations(spark, tmp_path):
     assert all(model.decode(list(r["ids"])) == (texts[r["doc_id"]] or "") and len(r["ids"]) == r["n_pieces"] for r in rows)
 
 
+def test_few_remembered_words_give_the_same_ids():
+    texts = [" ".join(sentence(i, 20)) for i in range(6)]
+    few, many = (packing.WordIds(packing.default_tokenizer(), most) for most in (25, None))
+    for text in texts:
+        assert list(few.encode([text])) == list(many.encode([text]))
+    assert len(few.known) + len(few.older) < len(many.known)
+
+
 def test_tagger_gradients_match_differences():
     draw = np.random.default_rng(0)
     model = span_tagger.SpanTagger(3, hidden=3)

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -171,10 +171,11 @@ def identify_languages(spark: SparkSession, base: str) -> DataFrame:
 def in_known_language(text: Column, profiles: dict[str, list[int]], least: float) -> Column:
     """Whether a text has letters and a score of at least ``least`` with one of
     the profiles; false for null.  Without profiles letters are enough."""
-    @F.pandas_udf("boolean")
-    def known(column: pd.Series) -> pd.Series:
+    @F.arrow_udf("boolean")
+    def known(column: pa.Array) -> pa.Array:
         model = ProfileDistance(profiles)
-        return column.map(lambda t: _has_letters(t) and (not profiles or model.nearest(t)[1] >= least))
+        texts = (value.as_py() for value in column)  # one at a time: a batch of long texts fills the memory
+        return pa.array([_has_letters(t) and (not profiles or model.nearest(t)[1] >= least) for t in texts], pa.bool_())
 
     return known(text)
 

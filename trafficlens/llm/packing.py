@@ -40,7 +40,8 @@ PIECE_COLUMNS = [c.split()[0] for c in PIECE_SCHEMA.split(", ")]
 _WORDS = re.compile(r"[^\W\d_]+|\d|'s|'t|'re|'ve|'m|'ll|'d|(?:[^\s\w]|_)+")
 _UNUSUAL = re.compile("[^\t-\r -~\xa0-±´-¸º»¿-įı-ſ‐-‧€]|<\\|")
 _KNOWN_RUNS = 700_000
-_TOGETHER = 1 << 22
+_TOGETHER = 1 << 21
+_WORDS_TOGETHER = 1 << 13
 
 
 class WordIds:
@@ -49,12 +50,13 @@ class WordIds:
     The word tokenizer encodes each word by itself and no word goes over white
     space.  So the ids of the runs between white space are kept, and a text's
     ids are put together from them.  Texts with characters that normalization
-    might join or change go to the tokenizer whole.  When ``_KNOWN_RUNS`` runs
-    are known, those not used again until as many new ones have come are
-    forgotten.
+    might join or change go to the tokenizer whole.  When ``most`` runs are
+    known, those not used again until as many new ones have come are
+    forgotten (``_KNOWN_RUNS`` unless given).
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, most: int | None = None):
+        self.most = most
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         # the same model for words that are split and in lower case already
@@ -70,7 +72,7 @@ class WordIds:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
 
     def _learn(self, runs: set[str]) -> None:
-        """Add runs: their new words are encoded in one go, kept apart by
+        """Add runs: their new words are encoded many at a time, kept apart by
         spaces.  A word's last token is one that only ends words."""
         again = runs & self.older.keys()
         self.known.update((run, self.older[run]) for run in again)
@@ -78,10 +80,12 @@ class WordIds:
         plain = {run for run in runs if run.isalpha()}
         parts = {run: _WORDS.findall(run) for run in runs - plain}
         new = list(plain.union(*parts.values()).difference(self.known))
-        found = np.array(self.words.encode_batch_fast([" ".join(new)], add_special_tokens=False)[0].ids, dtype="<u4")
-        ends = (4 * (np.flatnonzero(self.closing[found]) + 1)).tolist()
-        ids = found.tobytes()
-        self.known.update((word, ids[begin:end]) for word, begin, end in zip(new, [0, *ends], ends, strict=False))
+        for first in range(0, len(new), _WORDS_TOGETHER):
+            some = new[first:first + _WORDS_TOGETHER]
+            found = np.array(self.words.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, dtype="<u4")
+            ends = (4 * (np.flatnonzero(self.closing[found]) + 1)).tolist()
+            ids = found.tobytes()
+            self.known.update((word, ids[begin:end]) for word, begin, end in zip(some, [0, *ends], ends, strict=False))
         for run, words in parts.items():
             self.known[run] = b"".join([self.known[word] for word in words])
 
@@ -104,7 +108,7 @@ class WordIds:
         split = pc.utf8_split_whitespace(pa.array(["" if odd else text.lower() for text, odd in zip(texts, unusual, strict=True)]))
         runs = split.flatten().dictionary_encode()
         distinct = runs.dictionary.to_pylist()
-        if len(self.known) >= _KNOWN_RUNS:
+        if len(self.known) >= (self.most or _KNOWN_RUNS):
             self.known, self.older = {}, self.known
         unknown = set(distinct).difference(self.known)
         if unknown:
@@ -116,19 +120,22 @@ class WordIds:
         which = runs.indices.to_numpy()
         begins, sizes = (np.cumsum(lengths) - lengths)[which], lengths[which]
         ends = np.concatenate([[0], np.cumsum(sizes)])
-        ids = flat[np.repeat(begins - ends[:-1], sizes) + np.arange(ends[-1])]
+        places = np.repeat(begins - ends[:-1], sizes)
+        places += np.arange(ends[-1])
+        ids = flat[places]
         bounds = ends[split.offsets.to_numpy()].tolist()
         for text, odd, low, high in zip(texts, unusual, bounds[:-1], bounds[1:], strict=True):
             yield self._ids(text).tobytes() if odd else ids[low:high].tobytes()
 
 
 @lru_cache(maxsize=1)
-def _word_ids(path: str) -> WordIds:
+def _word_ids(path: str, most: int | None) -> WordIds:
     """One table for all tasks of a worker process."""
-    return WordIds(path)
+    return WordIds(path, most)
 
 
-def document_pieces(documents: DataFrame, tokenizer_path: str, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
+def document_pieces(documents: DataFrame, tokenizer_path: str, sequence_tokens: int = SEQUENCE_TOKENS,
+                    known_runs: int | None = None) -> DataFrame:
     """Cut every row of ``documents`` (doc_id, text; other columns are ignored)
     into pieces of at most ``sequence_tokens`` tokens, end mark included.
 
@@ -140,7 +147,7 @@ def document_pieces(documents: DataFrame, tokenizer_path: str, sequence_tokens:
     end = np.array([END_OF_DOCUMENT], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[dict]) -> Iterator[dict]:
-        words = _word_ids(tokenizer_path)
+        words = _word_ids(tokenizer_path, known_runs)
         for batch in batches:
             out: dict[str, list] = {name: [] for name in PIECE_COLUMNS}
             for doc_id, encoded in zip(batch["doc_id"], words.encode(text or "" for text in batch["text"]), strict=True):
@@ -241,9 +248,13 @@ def pack_pieces(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, open_
 
 
 def pack_documents(documents: DataFrame, tokenizer_path: str, sequence_tokens: int = SEQUENCE_TOKENS,
-                   open_sequences: int = OPEN_SEQUENCES) -> DataFrame:
-    """Tokenize and pack all ``documents``; one row per piece with its place."""
-    pieces = materialize(document_pieces(documents, tokenizer_path, sequence_tokens), "pieces")
+                   open_sequences: int = OPEN_SEQUENCES, known_runs: int | None = None) -> DataFrame:
+    """Tokenize and pack all ``documents``; one row per piece with its place.
+
+    Each worker process remembers the ids of up to twice ``known_runs`` words
+    (about 200 bytes each); with fewer it is slower and needs less memory.
+    """
+    pieces = materialize(document_pieces(documents, tokenizer_path, sequence_tokens, known_runs), "pieces")
     return pack_pieces(pieces, sequence_tokens, open_sequences)
 
 

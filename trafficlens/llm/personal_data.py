@@ -14,7 +14,7 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -256,11 +256,14 @@ def redacted(text: str, spans: list[Span]) -> str:
 def redact_texts(documents: DataFrame, tagger: SpanTagger, text: str = "text") -> DataFrame:
     """``documents`` with the personal data in ``text`` replaced; other columns
     and rows, null text included, stay as they are."""
-    @F.pandas_udf("string")
-    def clean(column: pd.Series) -> pd.Series:
-        texts = [None if isinstance(t, float) else t for t in column.tolist()]
-        found = find_spans([t or "" for t in texts], tagger)
-        return pd.Series([t and redacted(t, spans) for t, (_, spans) in zip(texts, found, strict=True)], dtype=object)
+    @F.arrow_udf("string")
+    def clean(column: pa.Array) -> pa.Array:
+        done = [pa.array([], pa.string())]
+        for first in range(0, len(column), _TEXTS_TOGETHER):  # a whole batch of long texts is too much at once
+            texts = column.slice(first, _TEXTS_TOGETHER).to_pylist()
+            found = find_spans([t or "" for t in texts], tagger)
+            done.append(pa.array([t and redacted(t, spans) for t, (_, spans) in zip(texts, found, strict=True)], pa.string()))
+        return pa.concat_arrays(done)
 
     return documents.withColumn(text, clean(F.col(text)))
 
