@@ -9,3 +9,8 @@ def _tables_read(df):
 
 def test_next_failure_model_reads_stored_windows(spark, small):
     assert _tables_read(training.next_failure_model(spark, small)) == {"labelled-windows"}
+
+
+def test_window_models_read_stored_windows(spark, small, monkeypatch):
+    monkeypatch.setattr(training, "FOREST_TREES", 2)
+    assert _tables_read(training.train_window_models(spark, small)) == {"hopping-windows"}
