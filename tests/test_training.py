@@ -14,3 +14,7 @@ def test_next_failure_model_reads_stored_windows(spark, small):
 def test_window_models_read_stored_windows(spark, small, monkeypatch):
     monkeypatch.setattr(training, "FOREST_TREES", 2)
     assert _tables_read(training.train_window_models(spark, small)) == {"hopping-windows"}
+
+
+def test_hybrid_risk_reads_stored_features(spark, small):
+    assert "last-ten-features" in _tables_read(training.hybrid_risk(spark, small))
