@@ -18,3 +18,7 @@ def test_window_models_read_stored_windows(spark, small, monkeypatch):
 
 def test_hybrid_risk_reads_stored_features(spark, small):
     assert "last-ten-features" in _tables_read(training.hybrid_risk(spark, small))
+
+
+def test_threat_scoring_reads_stored_scores(spark, small):
+    assert "scored-requests" in _tables_read(training.request_threat_scoring(spark, small))
